@@ -14,10 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import marts, quality, reports, star
+from geomarts.operators import audits, delivery_audits, marts, quality, reports, star
 from geomarts.operators.events import place_events
 from geomarts.plans import loading, warehouse
 from geomarts.session import warehouse_dir
+from geomarts.sources import deliveries as dv
 from geomarts.sources import tables
 from geomarts.sources.store import TableStore
 
@@ -249,3 +250,132 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     report = quality.run_checks(warehouse.open_warehouse(spark, store, register=False))
     store.publish(report, "quality", "check_results")
     return store.read("quality", "check_results")
+
+
+# -- delivered files --------------------------------------------------------------------------
+
+
+def _files(spark, source_dir):
+    return tables.record_files(spark, source_dir)
+
+
+def ingest_json_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every current delivery (file_name + six texts); bad deliveries are quarantined."""
+    store = store_for(spark, "ingest_json_files")
+    files = _files(spark, source_dir)
+    decoded = dv.decode_deliveries(files)
+    bad = decoded.where(~F.col("good")).select("file_name", "delivered_at").dropDuplicates()
+    store.publish(files.join(bad, ["file_name", "delivered_at"], "left_semi").dropDuplicates(["file_name", "delivered_at"]), "quarantine", "bad_deliveries")
+    rows = dv.explode_records(dv.current_deliveries(decoded)).select("file_name", *tables.RAW_COLUMNS)
+    store.publish(rows, loading.RAW_LAYER, "ingested_records")
+    return store.read(loading.RAW_LAYER, "ingested_records")
+
+
+def quarantine_bad_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad deliveries with whether a later good one superseded them; payloads are quarantined."""
+    store = store_for(spark, "quarantine_bad_files")
+    files = _files(spark, source_dir)
+    bad = delivery_audits.bad_deliveries(dv.decode_deliveries(files))
+    store.publish(bad, "quarantine", "bad_delivery_list")
+    listed = store.read("quarantine", "bad_delivery_list")
+    payloads = files.dropDuplicates(["file_name", "delivered_at"]).join(listed, ["file_name", "delivered_at"], "inner")
+    store.publish(payloads, "quarantine", "bad_deliveries")
+    return listed
+
+
+def load_raw_full_refresh(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Replace the raw table with the current deliveries' records; one report row."""
+    store = store_for(spark, "load_raw_full_refresh")
+    result = loading.load_raw_full_refresh(spark, _files(spark, source_dir), store, strict=strict)
+    return loading.load_report(spark, result)
+
+
+def incremental_load_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge deliveries before mid-year, then the rest, into the per-file raw table."""
+    store = store_for(spark, "incremental_load_upsert")
+    rows = loading.incremental_load(spark, _files(spark, source_dir), store, [MID_YEAR])
+    return rows.select("file_name", *tables.RAW_COLUMNS, "applied_at")
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_audits.schema_drift(dv.decode_deliveries(_files(spark, source_dir)))
+
+
+def file_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_audits.file_delivery_audit(dv.decode_deliveries(_files(spark, source_dir)))
+
+
+def late_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_audits.late_files(_files(spark, source_dir).select("file_name", "delivered_at"))
+
+
+def daily_delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_audits.daily_delivery_counts(dv.decode_deliveries(_files(spark, source_dir)))
+
+
+def region_change_between_builds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells whose total or risk index differs between the mid-year build and the current one."""
+    files = _files(spark, source_dir)
+    tax = _tax(spark, source_dir)
+    before_files = files.where(F.col("delivered_at") < F.lit(MID_YEAR).cast("timestamp_ntz"))
+    before = marts.region_comparison(dv.current_records(before_files), tax)
+    after = marts.region_comparison(dv.current_records(files), tax)
+    b = before.select("region", F.col("total_count").alias("total_before"), F.col("risk_index").alias("risk_before"))
+    a = after.select("region", F.col("total_count").alias("total_after"), F.col("risk_index").alias("risk_after"))
+    joined = b.join(a, "region", "full_outer").select(
+        "region",
+        F.coalesce("total_before", F.lit(0)).cast("long").alias("total_before"),
+        F.coalesce("total_after", F.lit(0)).cast("long").alias("total_after"),
+        "risk_before",
+        "risk_after",
+    )
+    return joined.withColumn("delta", F.col("total_after") - F.col("total_before")).where(
+        (F.col("total_before") != F.col("total_after")) | ~F.col("risk_before").eqNullSafe(F.col("risk_after"))
+    )
+
+
+# -- raw record audits ------------------------------------------------------------------------
+
+
+def validate_raw_records(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Failing rows per input rule; failing rows are stored with their rule names."""
+    store = store_for(spark, "validate_raw_records")
+    store.publish(audits.rule_violations(_raw(spark, source_dir), _tax(spark, source_dir)), "quarantine", "rule_violations")
+    counts = audits.rule_counts(store.read("quarantine", "rule_violations"))
+    if strict:
+        broken = [r["rule"] for r in counts.collect() if r["rule"] in audits.STRICT_RULES and r["failing_rows"] > 0]
+        if broken:
+            raise ValueError(f"raw records break rules: {', '.join(broken)}")
+    return counts
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.column_profile(_raw(spark, source_dir))
+
+
+def date_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.date_format_audit(_raw(spark, source_dir))
+
+
+def coordinate_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.coordinate_parse_audit(_raw(spark, source_dir))
+
+
+def duplicate_record_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_records(_raw(spark, source_dir))
+
+
+def duplicate_place_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_place_groups(_raw(spark, source_dir))
+
+
+def top_locations(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return audits.top_locations(_raw(spark, source_dir), k)
+
+
+def shared_location_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.shared_location_categories(_raw(spark, source_dir))
+
+
+def search_places_by_name(spark: SparkSession, source_dir: str, term: str = "falls") -> DataFrame:
+    return audits.search_by_name(_raw(spark, source_dir), term)

@@ -242,3 +242,94 @@ UNION ALL SELECT 'fct_events', 'category_id', 'not_null', (SELECT count(*) FROM
 UNION ALL SELECT 'fct_events', 'category_id', 'relationships',
   (SELECT count(*) FROM fe WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM dc WHERE category_id IS NOT NULL))
 """
+
+VALIDATE_RAW_RECORDS_SQL = f"""
+WITH {TYPED_RECORDS},
+flags AS (
+  SELECT category IS NULL AS c_null,
+         category IS NOT NULL AND category NOT IN (SELECT category_name FROM category_taxonomy) AS c_unknown,
+         lat IS NULL OR lon IS NULL AS loc_missing,
+         date IS NOT NULL AND date <> '' AND d IS NULL AS d_rejected
+  FROM typed
+)
+SELECT 'category_null' AS rule, CAST(count(*) FILTER (WHERE c_null) AS BIGINT) AS failing_rows FROM flags
+UNION ALL SELECT 'category_unknown', count(*) FILTER (WHERE c_unknown) FROM flags
+UNION ALL SELECT 'location_missing', count(*) FILTER (WHERE loc_missing) FROM flags
+UNION ALL SELECT 'date_rejected', count(*) FILTER (WHERE d_rejected) FROM flags
+"""
+
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS empty_count,
+       CAST(count(*) FILTER (WHERE {c} <> '' AND regexp_full_match({c}, '\\s+')) AS BIGINT) AS blank_count,
+       CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, CAST(max(length({c})) AS INTEGER) AS max_length
+FROM place_records"""
+    for c in ("category", "latitude", "longitude", "name", "description", "date")
+)
+
+DATE_FORMAT_AUDIT_SQL = f"""
+SELECT category, CASE WHEN date IS NULL THEN 'null' WHEN date = '' THEN 'empty'
+  WHEN {_date('date')} IS NOT NULL THEN 'date'
+  WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'bad_date'
+  WHEN regexp_full_match(date, '(?s)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T].+') THEN 'datetime'
+  WHEN regexp_full_match(date, '[0-9]{{4}}') THEN 'year' ELSE 'other' END AS date_class,
+  CAST(count(*) AS BIGINT) AS rows
+FROM place_records GROUP BY ALL
+"""
+
+
+def _outcome(col: str, bound: str) -> str:
+    t = f"trim({col}, {_WS})"
+    return (
+        f"CASE WHEN {col} IS NULL THEN 'null' WHEN {t} = '' THEN 'empty' "
+        f"WHEN regexp_full_match(lower({t}), '[+-]?(nan|inf|infinity)') THEN 'non_finite' "
+        f"WHEN NOT regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'unparsable' "
+        f"WHEN abs(TRY_CAST({t} AS DOUBLE)) >= 1e7 THEN 'huge' "
+        f"WHEN abs(TRY_CAST({t} AS DOUBLE)) > {bound} THEN 'out_of_range' ELSE 'valid' END"
+    )
+
+
+COORDINATE_PARSE_AUDIT_SQL = f"""
+SELECT 'latitude' AS column_name, {_outcome('latitude', '90')} AS outcome, CAST(count(*) AS BIGINT) AS rows
+FROM place_records GROUP BY ALL
+UNION ALL
+SELECT 'longitude', {_outcome('longitude', '180')}, CAST(count(*) AS BIGINT) FROM place_records GROUP BY ALL
+"""
+
+DUPLICATE_RECORD_COUNTS_SQL = """
+SELECT category, latitude, longitude, name, description, date, CAST(count(*) AS BIGINT) AS copies
+FROM place_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+TOP_LOCATIONS_SQL = f"""
+WITH {TYPED_RECORDS},
+located AS (SELECT category, lat, lon FROM typed WHERE lat IS NOT NULL AND lon IS NOT NULL),
+per_pair AS (SELECT lat AS latitude, lon AS longitude, count(*) AS records, count(DISTINCT category) AS categories
+             FROM located GROUP BY ALL),
+total AS (SELECT count(*) AS n FROM located)
+SELECT latitude, longitude, CAST(records AS BIGINT) AS records, CAST(categories AS BIGINT) AS categories,
+       {_pct('records', 'total.n')} AS share_pct
+FROM per_pair, total ORDER BY records DESC, latitude, longitude LIMIT 20
+"""
+
+SHARED_LOCATION_CATEGORIES_SQL = f"""
+WITH {TYPED_RECORDS},
+occ AS (SELECT DISTINCT category, lat, lon FROM typed WHERE category IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
+SELECT a.category AS category_a, b.category AS category_b, CAST(count(*) AS BIGINT) AS shared_places
+FROM occ a JOIN occ b ON a.lat = b.lat AND a.lon = b.lon AND a.category < b.category
+GROUP BY ALL
+"""
+
+DUPLICATE_PLACE_GROUPS_SQL = f"""
+WITH {TYPED_RECORDS},
+rows AS (
+  SELECT category, latitude, longitude, name, description, date,
+         regexp_replace(trim(lower(nfc_normalize(name)), {_WS}), '\\s+', ' ', 'g') AS name_key,
+         round(lat, 3) AS lat3, round(lon, 3) AS lon3
+  FROM typed WHERE category IS NOT NULL AND name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+),
+variants AS (SELECT category, name_key, lat3, lon3, latitude, longitude, name, description, date, count(*) AS n
+             FROM rows GROUP BY ALL)
+SELECT category, name_key, lat3, lon3, CAST(sum(n) AS BIGINT) AS records, CAST(count(*) AS BIGINT) AS variants
+FROM variants GROUP BY ALL HAVING count(*) > 1
+"""
