@@ -14,10 +14,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import audits, delivery_audits, marts, quality, reports, star
+from geomarts.operators import approx, audits, delivery_audits, marts, quality, reports, spatial, star, temporal
+from geomarts.operators import text as text_ops
 from geomarts.operators.events import place_events
 from geomarts.plans import loading, warehouse
 from geomarts.session import warehouse_dir
+from geomarts.session import work_dir as work_dir_for_checkpoints
 from geomarts.sources import deliveries as dv
 from geomarts.sources import tables
 from geomarts.sources.store import TableStore
@@ -379,3 +381,129 @@ def shared_location_categories(spark: SparkSession, source_dir: str) -> DataFram
 
 def search_places_by_name(spark: SparkSession, source_dir: str, term: str = "falls") -> DataFrame:
     return audits.search_by_name(_raw(spark, source_dir), term)
+
+
+# -- time analyses ----------------------------------------------------------------------------
+
+
+def category_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.category_year_rollup(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def cumulative_counts_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.cumulative_counts_by_year(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def moving_average_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.moving_average_monthly(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def monthly_count_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.monthly_count_anomalies(_trends(spark, source_dir))
+
+
+def annual_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.annual_yoy_change(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def decade_counts_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.decade_counts_per_cell(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def hemisphere_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.hemisphere_seasonality(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def first_last_event_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.first_last_event_per_cell(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def monthly_count_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.monthly_count_forecast(_trends(spark, source_dir))
+
+
+# -- spatial analyses -------------------------------------------------------------------------
+
+
+def cell_neighbourhood_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spatial.cell_neighbourhood_density(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def hotspot_gi_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spatial.hotspot_gi_star(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def dense_cell_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    work_dir_for_checkpoints(spark)
+    return spatial.dense_cell_clusters(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def nearest_landmark_to_hazard(spark: SparkSession, source_dir: str) -> DataFrame:
+    work_dir_for_checkpoints(spark)
+    return spatial.nearest_landmark_to_hazard(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def geohash_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spatial.geohash_cells(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def multi_resolution_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spatial.multi_resolution_heatmap(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def top_category_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spatial.top_category_per_cell(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def category_correlation_across_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spatial.category_correlation_across_cells(spark, _raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def kmeans_place_clusters(spark: SparkSession, source_dir: str, k: int = 12) -> DataFrame:
+    return spatial.kmeans_place_clusters(_raw(spark, source_dir), _tax(spark, source_dir), k)
+
+
+# -- text analyses ----------------------------------------------------------------------------
+
+
+def description_term_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return text_ops.description_term_counts(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def distinctive_terms_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return text_ops.distinctive_terms(_raw(spark, source_dir))
+
+
+def category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and store the classifier, store its held-out accuracy, return held-out labels."""
+    store = store_for(spark, "category_classifier")
+    predicted = text_ops.category_classifier(
+        spark, _raw(spark, source_dir), _tax(spark, source_dir), f"{store.root}/models/category_classifier"
+    )
+    store.publish(predicted, "ml", "held_out_predictions")
+    held_out = store.read("ml", "held_out_predictions")
+    store.publish(text_ops.accuracy(held_out), "ml", "held_out_accuracy")
+    return held_out
+
+
+# -- approximate summaries --------------------------------------------------------------------
+
+
+def approx_distinct_locations_per_cell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_locations_per_cell(_raw(spark, source_dir))
+
+
+def approx_cell_count_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_cell_count_quantiles(_comparison(spark, source_dir))
+
+
+def approx_distinct_names_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_names_per_category(_raw(spark, source_dir))
+
+
+def stratified_map_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return approx.stratified_map_sample(_raw(spark, source_dir), _tax(spark, source_dir), fraction, seed)
+
+
+def approx_top_cells(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return approx.approx_top_cells(_raw(spark, source_dir), _tax(spark, source_dir), k)
