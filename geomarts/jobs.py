@@ -10,6 +10,7 @@ values the dashboard uses.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from geomarts.session import work_dir as work_dir_for_checkpoints
 from geomarts.sources import deliveries as dv
 from geomarts.sources import tables
 from geomarts.sources.store import TableStore
+from geomarts.streaming import deliveries as streams
 
 # Load stamp used when none is given, so repeated runs give identical staging rows.
 DEFAULT_LOADED_AT = _dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -507,3 +509,92 @@ def stratified_map_sample(spark: SparkSession, source_dir: str, fraction: float
 
 def approx_top_cells(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     return approx.approx_top_cells(_raw(spark, source_dir), _tax(spark, source_dir), k)
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+
+def _stream_store(spark: SparkSession, job: str, source_dir: str) -> tuple[TableStore, str]:
+    """Store and checkpoint folder of a streaming job over one source folder."""
+    tag = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = store_for(spark, f"{job}/{tag}")
+    return store, f"{store.root}/_stream_checkpoint"
+
+
+def _deliveries_stream(spark, source_dir):
+    return streams.delivery_stream(spark, source_dir, file_glob="record_files.parquet")
+
+
+def streaming_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the delivery log as a stream into the per-file raw state; current rows."""
+    store, checkpoint = _stream_store(spark, "streaming_file_ingest", source_dir)
+    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint)
+    return streams.current_rows(store).select("file_name", *tables.RAW_COLUMNS, "applied_at")
+
+
+def streaming_region_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region comparison kept current while files stream in, with redelivery corrections."""
+    store, checkpoint = _stream_store(spark, "streaming_region_counts", source_dir)
+    counts = streams.DerivedCounts(
+        store, "region_counts", ["cell_i", "cell_j"], streams.region_count_delta(_tax(spark, source_dir))
+    )
+    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint, [counts])
+    return streams.region_comparison_from_counts(counts.read())
+
+
+def streaming_time_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trend mart with year-over-year changes kept current while files stream in."""
+    store, checkpoint = _stream_store(spark, "streaming_time_trends", source_dir)
+    counts = streams.DerivedCounts(
+        store,
+        "monthly_counts",
+        ["year", "month", "category_name", "category_group"],
+        streams.monthly_count_delta(_tax(spark, source_dir)),
+    )
+    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint, [counts])
+    return streams.time_trends_from_counts(counts.read())
+
+
+def streaming_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct current record once, with its first delivery time and copies."""
+    store, checkpoint = _stream_store(spark, "streaming_dedup_records", source_dir)
+    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint)
+    return streams.dedup_records(store)
+
+
+def streaming_hot_cell_alerts(spark: SparkSession, source_dir: str, threshold: int = 500) -> DataFrame:
+    """One alert per cell whose running count from first good deliveries reaches ``threshold``."""
+    store, checkpoint = _stream_store(spark, "streaming_hot_cell_alerts", source_dir)
+    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint, keep="first")
+    alerts = streams.hot_cell_alerts(store, _tax(spark, source_dir), threshold)
+    store.publish(alerts, "alerts", "hot_cells")
+    return store.read("alerts", "hot_cells")
+
+
+def streaming_delivery_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly delivery-time windows closed by a two-hour watermark; late deliveries dropped."""
+    store, checkpoint = _stream_store(spark, "streaming_delivery_windows", source_dir)
+    sink = f"{store.root}/windows"
+    streams.delivery_windows(_deliveries_stream(spark, source_dir), sink, checkpoint)
+    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, deliveries long, records long").parquet(sink)
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the place marts from deliveries before mid-year, then apply the rest by
+    merging only the per-cell differences they cause (including redelivery retractions)."""
+    tag = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = store_for(spark, f"incremental_mart_refresh/{tag}")
+    files = _files(spark, source_dir)
+    tax = _tax(spark, source_dir)
+    counts = streams.DerivedCounts(store, "region_counts", ["cell_i", "cell_j"], streams.region_count_delta(tax))
+    heat = streams.DerivedCounts(
+        store, "heatmap_sums", ["cell_i", "cell_j", "category_group"], streams.heatmap_sum_delta(tax)
+    )
+    mid = F.lit(MID_YEAR).cast("timestamp_ntz")
+    for batch in (files.where(F.col("delivered_at") < mid), files.where(F.col("delivered_at") >= mid)):
+        streams.merge_batch(batch, store)
+        counts.refresh()
+        heat.refresh()
+    store.publish(streams.geo_heatmap_from_sums(heat.read()), "marts", "geo_heatmap")
+    store.publish(streams.region_comparison_from_counts(counts.read()), "marts", "region_comparison")
+    return store.read("marts", "region_comparison")
