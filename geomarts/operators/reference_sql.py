@@ -333,3 +333,105 @@ variants AS (SELECT category, name_key, lat3, lon3, latitude, longitude, name, d
 SELECT category, name_key, lat3, lon3, CAST(sum(n) AS BIGINT) AS records, CAST(count(*) AS BIGINT) AS variants
 FROM variants GROUP BY ALL HAVING count(*) > 1
 """
+
+DATED_EVENTS = f"""
+dated AS (
+  SELECT category, grp, d, CAST(year(d) AS INTEGER) AS yr, CAST(month(d) AS INTEGER) AS mo
+  FROM typed WHERE category IS NOT NULL AND d IS NOT NULL
+)"""
+
+CATEGORY_YEAR_ROLLUP_SQL = f"""
+WITH {TYPED_RECORDS}, {DATED_EVENTS}
+SELECT grp AS category_group, category AS category_name, yr AS year, 0 AS level, CAST(count(*) AS BIGINT) AS event_count FROM dated GROUP BY ALL
+UNION ALL SELECT grp, NULL, yr, 1, count(*) FROM dated GROUP BY grp, yr
+UNION ALL SELECT NULL, NULL, yr, 2, count(*) FROM dated GROUP BY yr
+UNION ALL SELECT NULL, NULL, NULL, 3, count(*) FROM dated HAVING count(*) > 0
+"""
+
+CUMULATIVE_COUNTS_BY_YEAR_SQL = f"""
+WITH {TYPED_RECORDS}, {DATED_EVENTS},
+yearly AS (SELECT category AS category_name, yr AS year, count(*) AS n FROM dated GROUP BY ALL)
+SELECT category_name, year, CAST(n AS BIGINT) AS yearly_count,
+       CAST(sum(n) OVER (PARTITION BY category_name ORDER BY year) AS BIGINT) AS cumulative_count
+FROM yearly
+"""
+
+ANNUAL_YOY_CHANGE_SQL = f"""
+WITH {TYPED_RECORDS}, {DATED_EVENTS},
+yearly AS (SELECT category AS category_name, yr AS year, count(*) AS n FROM dated GROUP BY ALL),
+lagged AS (SELECT *, lag(n) OVER w AS prev, lag(year) OVER w AS prev_year FROM yearly
+           WINDOW w AS (PARTITION BY category_name ORDER BY year))
+SELECT category_name, year, CAST(n AS BIGINT) AS event_count, prev_year, {_pct('n - prev', 'prev')} AS yoy_change_pct
+FROM lagged
+"""
+
+DECADE_COUNTS_PER_CELL_SQL = f"""
+WITH {TYPED_RECORDS}
+SELECT {_label('ci')} || ':' || {_label('cj')} AS region, CAST(floor(year(d) / 10) * 10 AS INTEGER) AS decade,
+       grp AS category_group, CAST(count(*) AS BIGINT) AS event_count
+FROM places WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+HEMISPHERE_SEASONALITY_SQL = f"""
+WITH {TYPED_RECORDS},
+rows AS (SELECT lat, grp, CAST(month(d) AS INTEGER) AS m FROM typed WHERE category IS NOT NULL AND lat IS NOT NULL AND d IS NOT NULL)
+SELECT CASE WHEN lat < 0 THEN 'south' ELSE 'north' END AS hemisphere,
+       {_season('CASE WHEN lat < 0 THEN (m + 5) % 12 + 1 ELSE m END')} AS season,
+       grp AS category_group, CAST(count(*) AS BIGINT) AS event_count
+FROM rows GROUP BY ALL
+"""
+
+FIRST_LAST_EVENT_PER_CELL_SQL = f"""
+WITH {TYPED_RECORDS}
+SELECT {_label('ci')} || ':' || {_label('cj')} AS region, category AS category_name, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(d) AS BIGINT) AS dated_events, min(d) AS first_date, max(d) AS last_date
+FROM places GROUP BY ci, cj, category
+"""
+
+CELL_NEIGHBOURHOOD_DENSITY_SQL = f"""
+WITH {TYPED_RECORDS},
+cells AS (SELECT ci, cj, count(*) AS n FROM places GROUP BY ci, cj)
+SELECT {_label('a.ci')} || ':' || {_label('a.cj')} AS region, CAST(a.n AS BIGINT) AS event_count,
+       CAST(sum(b.n) AS BIGINT) AS block_count, CAST(count(*) AS INTEGER) AS block_cells
+FROM cells a JOIN cells b ON b.ci BETWEEN a.ci - 1 AND a.ci + 1 AND b.cj BETWEEN a.cj - 1 AND a.cj + 1
+GROUP BY a.ci, a.cj, a.n
+"""
+
+TOP_CATEGORY_PER_CELL_SQL = f"""
+WITH {TYPED_RECORDS},
+per AS (SELECT ci, cj, category, count(*) AS n FROM places GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ci, cj ORDER BY n DESC, category) AS r,
+                  sum(n) OVER (PARTITION BY ci, cj) AS total FROM per)
+SELECT {_label('ci')} || ':' || {_label('cj')} AS region, category AS category_name, CAST(n AS BIGINT) AS event_count,
+       {_pct('n', 'total')} AS share_pct
+FROM ranked WHERE r = 1
+"""
+
+MULTI_RESOLUTION_HEATMAP_SQL = f"""
+WITH {TYPED_RECORDS},
+steps AS (SELECT unnest([0.2::DOUBLE, 1.0::DOUBLE, 5.0::DOUBLE]) AS step),
+cells AS (SELECT step, floor(lat / step) AS i, floor(lon / step) AS j, grp FROM places, steps)
+SELECT step, {_label('i', 'step')} || ':' || {_label('j', 'step')} AS geo_hash, grp AS category_group,
+       CAST(count(*) AS BIGINT) AS event_count
+FROM cells GROUP BY ALL
+"""
+
+MOVING_AVERAGE_MONTHLY_SQL = f"""
+WITH {TYPED_RECORDS}, {DATED_EVENTS},
+counts AS (SELECT category AS category_name, date_trunc('month', d)::DATE AS month_start, count(*) AS n FROM dated GROUP BY ALL),
+spans AS (SELECT category_name, min(month_start) AS lo, max(month_start) AS hi FROM counts GROUP BY ALL),
+cal AS (SELECT category_name, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month_start FROM spans),
+filled AS (SELECT c.category_name, c.month_start, coalesce(k.n, 0) AS n FROM cal c
+           LEFT JOIN counts k ON c.category_name = k.category_name AND c.month_start = k.month_start)
+SELECT category_name, month_start, CAST(n AS BIGINT) AS event_count,
+       avg(n) OVER (PARTITION BY category_name ORDER BY month_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS avg_12m
+FROM filled
+"""
+
+MONTHLY_COUNT_ANOMALIES_SQL = f"""
+WITH t AS ({TIME_TRENDS_SQL}),
+s AS (SELECT *, avg(event_count) OVER w AS mean_count, stddev_pop(event_count) OVER w AS sd FROM t
+      WINDOW w AS (PARTITION BY category_name, month))
+SELECT year, month, category_name, event_count, mean_count, (event_count - mean_count) / sd AS z_score
+FROM s WHERE sd > 0 AND abs((event_count - mean_count) / sd) > 3
+"""

@@ -44,6 +44,17 @@ CASES = {
     "duplicate_place_groups": (jobs.duplicate_place_groups, sql.DUPLICATE_PLACE_GROUPS_SQL),
     "top_locations": (jobs.top_locations, sql.TOP_LOCATIONS_SQL),
     "shared_location_categories": (jobs.shared_location_categories, sql.SHARED_LOCATION_CATEGORIES_SQL),
+    "category_year_rollup": (jobs.category_year_rollup, sql.CATEGORY_YEAR_ROLLUP_SQL),
+    "cumulative_counts_by_year": (jobs.cumulative_counts_by_year, sql.CUMULATIVE_COUNTS_BY_YEAR_SQL),
+    "annual_yoy_change": (jobs.annual_yoy_change, sql.ANNUAL_YOY_CHANGE_SQL),
+    "decade_counts_per_cell": (jobs.decade_counts_per_cell, sql.DECADE_COUNTS_PER_CELL_SQL),
+    "hemisphere_seasonality": (jobs.hemisphere_seasonality, sql.HEMISPHERE_SEASONALITY_SQL),
+    "first_last_event_per_cell": (jobs.first_last_event_per_cell, sql.FIRST_LAST_EVENT_PER_CELL_SQL),
+    "cell_neighbourhood_density": (jobs.cell_neighbourhood_density, sql.CELL_NEIGHBOURHOOD_DENSITY_SQL),
+    "top_category_per_cell": (jobs.top_category_per_cell, sql.TOP_CATEGORY_PER_CELL_SQL),
+    "multi_resolution_heatmap": (jobs.multi_resolution_heatmap, sql.MULTI_RESOLUTION_HEATMAP_SQL),
+    "moving_average_monthly": (jobs.moving_average_monthly, sql.MOVING_AVERAGE_MONTHLY_SQL),
+    "monthly_count_anomalies": (jobs.monthly_count_anomalies, sql.MONTHLY_COUNT_ANOMALIES_SQL),
 }
 
 ORDERED = {"category_breakdown", "group_totals", "group_options", "top_cells", "category_options", "annual_volume",
