@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.coords import grid_index, parse_coordinate
+from geomarts.functions.dates import date_class
 from geomarts.operators.events import with_taxonomy
 
 # A term is a maximal run of Unicode letters.
@@ -63,27 +65,52 @@ def labelled_records(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return usable.withColumn("held_out", bucket == 0)
 
 
+def _decimals(col: str) -> F.Column:
+    """Number of fraction digits in a coordinate text (sources differ in precision)."""
+    return F.length(F.regexp_extract(F.coalesce(F.col(col), F.lit("")), r"\.([0-9]+)", 1))
+
+
+def record_tokens() -> F.Column:
+    """Tokens of a record: name terms (marked), description terms and shape tokens for the
+    coordinates' precision and the date's format."""
+    lat, lon = parse_coordinate("latitude"), parse_coordinate("longitude")
+    century = F.substring(F.regexp_extract(F.coalesce(F.col("date"), F.lit("")), r"([0-9]{4})", 1), 1, 2)
+    shape = F.array(
+        F.concat(F.lit("lat_dec:"), _decimals("latitude").cast("string")),
+        F.concat(F.lit("lon_dec:"), _decimals("longitude").cast("string")),
+        F.concat(F.lit("date:"), date_class("date")),
+        F.concat(F.lit("date_len:"), F.coalesce(F.length("date"), F.lit(-1)).cast("string")),
+        F.concat(F.lit("century:"), century),
+        F.concat(F.lit("cell5:"), F.coalesce(F.concat_ws(":", grid_index(lat, 5.0), grid_index(lon, 5.0)), F.lit("none"))),
+        F.concat(F.lit("cell1:"), F.coalesce(F.concat_ws(":", grid_index(lat, 1.0), grid_index(lon, 1.0)), F.lit("none"))),
+    )
+    return F.concat(F.transform(terms("name"), lambda t: F.concat(F.lit("n:"), t)), terms("description"), shape)
+
+
 def category_classifier(spark: SparkSession, raw: DataFrame, taxonomy: DataFrame, model_path: str) -> DataFrame:
-    """Train a multinomial naive Bayes model on name and description terms, save it to
+    """Train a class-weighted multinomial logistic regression on name and description terms
+    and record shape tokens (coordinate precision, date format, century, coarse cells), save it to
     ``model_path``, and label the held-out fifth of the labelled records."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 
-    data = labelled_records(raw, taxonomy).withColumn(
-        "tokens",
-        F.concat(
-            F.transform(terms("name"), lambda t: F.concat(F.lit("n:"), t)),
-            terms("description"),
-        ),
-    )
+    data = labelled_records(raw, taxonomy).withColumn("tokens", record_tokens())
     train = data.where(~F.col("held_out"))
+    # Rows weigh the inverse of their class size (mean weight 1), so rare categories are not
+    # drowned by the prior. Classes are the taxonomy's few names, so their sizes are collected.
+    sizes = {r["category"]: r["n"] for r in train.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    weights = F.create_map(*[F.lit(x) for c, n in sizes.items() for x in (c, total / (len(sizes) * n))])
+    train = train.withColumn("weight", weights[F.col("category")])
     test = data.where(F.col("held_out"))
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="features")
-    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial")
-    fitted = Pipeline(stages=[indexer, tf, idf, nb]).fit(train)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="weight", family="multinomial", maxIter=60, regParam=0.001
+    )
+    fitted = Pipeline(stages=[indexer, tf, idf, lr]).fit(train)
     fitted.write().overwrite().save(model_path)
     labels = fitted.stages[0].labels
     back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
