@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .scratch import small_side
+
 
 def components(links: DataFrame, scratch) -> DataFrame:
     """id and component (its smallest id) of every id in ``links`` (a, b).
@@ -41,20 +43,21 @@ def linked_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame], scr
     """id and component under all verified links between ids that share a key.
 
     ``keys`` has key and id, for keys that several ids share; ``verify`` takes pairs (a, b) and
-    returns those that are links. Each id is first compared with the smallest id of each of its
-    keys, which settles most groups of near copies without comparing all their pairs. Then, for
-    keys whose ids are still in several components, all pairs across components are compared. So
-    no link that could join two components is missed.
+    returns those that are links. First each id is compared with one other, the smallest that it
+    shares a key with; this settles most groups of near copies. Then, for keys whose ids are still
+    in several components, all pairs across components are compared. So no link that could join two
+    components is missed, and the pairs within a group of near copies are never listed.
     """
     first = keys.groupBy("key").agg(F.min("id").alias("a"))
-    stars = keys.join(first, "key").filter("a < id").select("a", F.col("id").alias("b")).distinct()
+    stars = keys.join(first, "key").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).filter("a < b")
     stars = scratch.save(stars, "stars")
     links = scratch.save(verify(stars), "links")
     groups = scratch.save(components(links, scratch), "groups")
 
-    named = keys.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = keys.join(small_side(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = scratch.save(named.join(mixed.filter("low < high").select("key"), "key"), "open")
+    mixed = scratch.save(mixed.filter("low < high").select("key"), "mixed")
+    open_keys = scratch.save(named.join(small_side(mixed), "key"), "open")
     left = open_keys.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
     right = open_keys.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"))
     across = left.join(right, "key").filter("a < b and of_a <> of_b").select("a", "b").distinct()

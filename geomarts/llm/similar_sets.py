@@ -26,6 +26,11 @@ SHINGLE_WORDS = 5
 SIMILAR = (3, 4)
 # Sizes at which a new band begins. In the first, two similar sets differ in one shingle at most.
 BAND_STARTS = np.array([1, 6, *(12 << i for i in range(40))], dtype=np.int64)
+# Documents in which set phrases are looked for, about, and in how many of them one must occur.
+PHRASE_SAMPLE = 10_000
+PHRASE_DOCS = 3
+# Shingles are told to be set phrases by this many of their hash's bits.
+PHRASE_BITS = 22
 # Bytes of text whose shingles are worked out at once.
 BLOCK_BYTES = 2_000_000
 
@@ -70,14 +75,17 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def signatures(owner: np.ndarray, value: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(
+    owner: np.ndarray, value: np.ndarray, n_texts: int, phrases: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Keys (index of the text, 64-bit key) such that any two similar sets have one in common.
 
     Each size band deals the universe into its own number of segments. A set is listed in its own
     band, and also in the next if that can hold a similar set. Similar sets differ in at most H
     shingles, hence in at most H segments. If both list their subsets in one common order, they
-    have an equal one among the first H + 1 of each. The order puts the largest subsets first,
-    since these are the rarest and cost the fewest comparisons; empty ones come last.
+    have an equal one among the first H + 1 of each. Any order will do; the cheapest lists first
+    the subsets that the fewest other sets have. These are the ones with the most shingles that are
+    no set phrases (``phrases`` flags those by their last bits); empty subsets come last.
 
     In the first band H is at most 1. There it costs less to treat the whole set as one segment,
     listed together with every subset that lacks one shingle.
@@ -110,11 +118,11 @@ def signatures(owner: np.ndarray, value: np.ndarray, n_texts: int) -> tuple[np.n
         if not len(of):
             continue
         start = _runs(of, segment)
-        load = np.diff(np.append(start, len(of)))
+        rare = np.add.reduceat(~phrases[v & np.uint64(len(phrases) - 1)], start, dtype=np.int64)
         of, segment = of[start], segment[start]
         place = (band[of] * (1 << 40) + segment).astype(np.uint64)
         key = mix(np.add.reduceat(v, start) ^ mix(place))
-        order = np.lexsort((key, -load, of))
+        order = np.lexsort((key, -rare, of))
         of, key = of[order], key[order]
         start = _runs(of)
         rank = np.arange(len(of)) - np.repeat(start, np.diff(np.append(start, len(of))))
@@ -167,15 +175,40 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, texts in _blocks(batches):
-        owner, value = shingles(texts)
-        # Of equal sets in the block, one stands for all.
-        first = np.unique(np.stack(_fingerprints(owner, value, len(texts))), axis=1, return_index=True)[1]
-        chosen = np.zeros(len(texts), dtype=bool)
-        chosen[first] = True
-        text, key = signatures(owner[chosen[owner]], value[chosen[owner]], len(texts))
-        yield pa.RecordBatch.from_pydict({"id": ids[text], "key": key.view(np.int64)})
+def _key_rows(phrases: np.ndarray):
+    """Task that lists the keys of each text."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _blocks(batches):
+            owner, value = shingles(texts)
+            # Of equal sets in the block, one stands for all.
+            first = np.unique(np.stack(_fingerprints(owner, value, len(texts))), axis=1, return_index=True)[1]
+            chosen = np.zeros(len(texts), dtype=bool)
+            chosen[first] = True
+            text, key = signatures(owner[chosen[owner]], value[chosen[owner]], len(texts), phrases)
+            yield pa.RecordBatch.from_pydict({"id": ids[text], "key": key.view(np.int64)})
+
+    return rows
+
+
+def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in _blocks(batches):
+        yield pa.RecordBatch.from_pydict({"shingle": shingles(texts)[1].view(np.int64)})
+
+
+def set_phrases(rows: DataFrame, n: int) -> np.ndarray:
+    """Flag for each value of a shingle's last bits: do several documents of a sample have it?
+
+    The sample is drawn by a hash of the id. It only serves to guess which subsets are rare, so it
+    changes the cost of the join and not its result.
+    """
+    drawn = F.pmod(F.xxhash64("id", F.lit("phrases")), F.lit(1_000_000)) < 1e6 * PHRASE_SAMPLE / max(n, 1)
+    counts = rows.filter(drawn).mapInArrow(_phrase_rows, "shingle long").groupBy("shingle").count()
+    last_bits = F.col("shingle").bitwiseAND(F.lit((1 << PHRASE_BITS) - 1)).alias("bits")
+    frequent = counts.filter(F.col("count") >= PHRASE_DOCS).select(last_bits).toPandas()
+    phrases = np.zeros(1 << PHRASE_BITS, dtype=bool)
+    phrases[frequent["bits"].to_numpy(dtype=np.int64)] = True
+    return phrases
 
 
 def _shingle_set(text: str | None) -> frozenset:
@@ -214,7 +247,7 @@ def similar_groups(docs: DataFrame, scratch, doc_id: str = "doc_id", text: str =
     nodes = scratch.save(sets.join(same, ["one", "two"], "left").select("id", "n_shingles", F.coalesce("node", "id").alias("node")), "nodes")
 
     at_key = Window.partitionBy("key").orderBy("id")
-    listed = rows.mapInArrow(_key_rows, "id long, key long")
+    listed = rows.mapInArrow(_key_rows(set_phrases(rows, sets.count())), "id long, key long")
     beside = listed.withColumn("before", F.lag("id").over(at_key)).withColumn("after", F.lead("id").over(at_key))
     shared = scratch.save(beside.filter("before is not null or after is not null").select("key", "id"), "shared")
     moved = nodes.filter("id <> node").select("id", "node")
