@@ -39,27 +39,50 @@ def components(links: DataFrame, scratch) -> DataFrame:
     return leaves.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
-def linked_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame], scratch) -> DataFrame:
+def linked_groups(
+    keys: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    scratch,
+    within: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """id and component under all verified links between ids that share a key.
 
     ``keys`` has key and id, for keys that several ids share; ``verify`` takes pairs (a, b) and
-    returns those that are links. First each id is compared with one other, the smallest that it
-    shares a key with; this settles most groups of near copies. Then, for keys whose ids are still
+    returns those that are links. First each id is compared with one other: of the smallest ids of its
+    keys, the one that it shares the most keys with. This settles most groups of near copies, as
+    their original shares more with each copy than the copies do with each other. Then, for keys whose ids are still
     in several components, all pairs across components are compared. So no link that could join two
     components is missed, and the pairs within a group of near copies are never listed.
+
+    Copies that are just too different to be linked would still give all pairs of their group. If
+    given, ``within`` takes families (family, id), the ids that were compared with the same one, and
+    returns enough links (a, b) to join all that are linked within a family. Then only pairs of
+    different families are listed.
     """
     first = keys.groupBy("key").agg(F.min("id").alias("a"))
-    stars = keys.join(first, "key").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).filter("a < b")
-    stars = scratch.save(stars, "stars")
+    shared = keys.join(first, "key").filter("a < id").groupBy("id", "a").count()
+    stars = shared.groupBy(F.col("id").alias("b")).agg(F.max(F.struct("count", -F.col("a"))).alias("most"))
+    stars = scratch.save(stars.select((-F.col("most.col2")).alias("a"), "b"), "stars")
     links = scratch.save(verify(stars), "links")
+    family = stars.select(F.col("a").alias("family"), F.col("b").alias("id"))
+    if within:
+        family = scratch.save(family.join(family.select(F.col("family").alias("id")).distinct(), "id", "left_anti"), "family")
+        family = scratch.save(family.union(family.select("family", F.col("family").alias("id")).distinct()), "families")
+        links = links.unionByName(scratch.save(within(family), "within"))
     groups = scratch.save(components(links, scratch), "groups")
 
     named = keys.join(small_side(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = scratch.save(mixed.filter("low < high").select("key"), "mixed")
     open_keys = scratch.save(named.join(small_side(mixed), "key"), "open")
-    left = open_keys.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    right = open_keys.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    across = left.join(right, "key").filter("a < b and of_a <> of_b").select("a", "b").distinct()
+    apart = "a < b and of_a <> of_b"
+    if within:
+        open_keys = open_keys.join(family, "id", "left").withColumn("family", F.coalesce("family", "id"))
+        apart += " and kin_a <> kin_b"
+    else:
+        open_keys = open_keys.withColumn("family", F.col("id"))
+    left = open_keys.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("family").alias("kin_a"))
+    right = open_keys.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("family").alias("kin_b"))
+    across = left.join(right, "key").filter(apart).select("a", "b").distinct()
     more = scratch.save(verify(across.join(stars, ["a", "b"], "left_anti")), "more")
     return components(links.unionByName(more), scratch)

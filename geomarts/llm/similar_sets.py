@@ -31,6 +31,8 @@ PHRASE_SAMPLE = 10_000
 PHRASE_DOCS = 3
 # Shingles are told to be set phrases by this many of their hash's bits.
 PHRASE_BITS = 22
+# Near copies of one text that a task compares with as many others.
+FAMILY_BLOCK = 1_000
 # Bytes of text whose shingles are worked out at once.
 BLOCK_BYTES = 2_000_000
 
@@ -229,6 +231,56 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def _links_in_block(table: pa.Table) -> pa.Table:
+    """Links that join all similar texts of two blocks, or of one with itself.
+
+    Shared shingles are counted text by text from the list of texts that each shingle has.
+    """
+    ids, side = table["id"].to_numpy(), table["side"].to_numpy()
+    owner, value = shingles([t.as_py() or b"" for t in table["text"].cast(pa.binary())])
+    size = np.bincount(owner, minlength=len(ids))
+    order = np.argsort(value, kind="stable")
+    start = _runs(value[order]) if len(order) else np.empty(0, dtype=np.int64)
+    length = np.diff(np.append(start, len(order)))
+    run = np.empty(len(order), dtype=np.int64)
+    run[order] = np.repeat(np.arange(len(start)), length)
+    having = owner[order]
+    first = np.cumsum(size) - size
+    group = np.arange(len(ids))
+    links = []
+    for i in np.flatnonzero(side == 0):
+        own = run[first[i] : first[i] + size[i]]
+        n = length[own]
+        places = np.repeat(start[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(having[places], minlength=len(ids))
+        alike = SIMILAR[1] * common >= SIMILAR[0] * (size[i] + size - common)
+        for j in np.flatnonzero(alike & (common > 0) & (group != group[i])):
+            if group[j] != group[i]:
+                links.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                group[group == group[j]] = group[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_in_families(families: DataFrame, texts: DataFrame, block: int = FAMILY_BLOCK) -> DataFrame:
+    """Links (a, b) that join all similar texts of each family (family, id).
+
+    A large family is cut into blocks, and each task compares one block with another.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = families.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # Block 2 of 4 meets blocks 0 and 1 as their partner, and 2 (itself) and 3 as the first.
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = dealt.withColumn("other", other).select(
+        "id",
+        "family",
+        F.least("own", "other").alias("low"),
+        F.greatest("own", "other").alias("high"),
+        F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("side"),
+    )
+    return met.join(texts, "id").groupBy("family", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+
+
 def similar_groups(docs: DataFrame, scratch, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -266,7 +318,8 @@ def similar_groups(docs: DataFrame, scratch, doc_id: str = "doc_id", text: str =
             near = near.join(texts.withColumnsRenamed({"id": side, "text": f"text_{side}"}), side)
         return near.filter(_similar("text_a", "text_b")).select("a", "b")
 
-    groups = linked_groups(keys, verify, scratch).withColumnRenamed("id", "node")
+    within = lambda families: links_in_families(families, texts)
+    groups = linked_groups(keys, verify, scratch, within).withColumnRenamed("id", "node")
     return (
         nodes.join(groups, "node", "left")
         .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "node").alias("component_id"))
