@@ -29,40 +29,46 @@ def line_shingles(line: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
 
 
-def band_keys(hashes: Column) -> Column:
-    """Keys of a line's bands; a pair of similarity s has one in common with chance 1-(1-s^2)^8.
+def _bin(x: Column) -> Column:
+    return F.shiftright(x, 64 - BIN_BITS)
+
+
+def _band(x: Column) -> Column:
+    return F.shiftright(x, 65 - BIN_BITS)
+
+
+def with_band_keys(lines: DataFrame) -> DataFrame:
+    """id and key for each band of the lines (id, hashes).
 
     This is one-permutation MinHash: the hashes fall into bins by their leading bits, and the
     smallest of each bin is one value of the signature. ``hashes`` are ascending, so that is the
     first with these bits. Two neighbouring bins make a band, which is listed if both have a hash.
     In a line of few shingles many bins are empty; there an empty bin borrows the hash whose
-    leading bits are nearest to its own.
+    leading bits are nearest to its own. Two lines of similarity s have a band in common with
+    chance 1-(1-s^2)^8.
     """
-    bin_of = lambda x: F.shiftright(x, 64 - BIN_BITS)
-    band_of = lambda x: F.shiftright(x, 65 - BIN_BITS)
-    minima = F.filter(hashes, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(hashes, i - 1))))
-    pairs = F.transform(
-        F.sequence(F.lit(-(1 << (BIN_BITS - 2))), F.lit((1 << (BIN_BITS - 2)) - 1)),
-        lambda band: F.filter(minima, lambda x: band_of(x) == band),
-    )
-    full = F.transform(F.filter(pairs, lambda p: F.size(p) == 2), lambda p: F.xxhash64(F.get(p, F.lit(0)), F.get(p, F.lit(1))))
+    # A column of its own, as functions over arrays would work it out again for each element.
+    minima = F.filter("hashes", lambda x, i: (i == 0) | (_bin(x) != _bin(F.get("hashes", i - 1))))
+    signed = lines.filter(F.size("hashes") > 0).withColumn("minima", minima)
+    follower = lambda i: F.get("minima", i + 1)
+    full = F.transform("minima", lambda x, i: F.when(_band(follower(i)) == _band(x), F.xxhash64(x, follower(i))))
 
     def nearest(bin_number: int) -> Column:
         # The smallest unsigned difference in bits is the smallest signed one with the sign turned.
         turn = ((bin_number << (64 - BIN_BITS)) ^ (1 << 63)) & ((1 << 64) - 1)
         turn = F.lit(turn - (1 << 64) if turn >> 63 else turn).cast("long")
-        return F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(turn))).bitwiseXOR(turn)
+        return F.array_min(F.transform("hashes", lambda x: x.bitwiseXOR(turn))).bitwiseXOR(turn)
 
-    bins = 1 << BIN_BITS
-    borrowed = F.array(*(F.xxhash64(nearest(b), nearest(b + 1)) for b in range(0, bins, 2)))
-    return F.when(F.size(hashes) > FEW, full).when(F.size(hashes) > 0, F.array_distinct(borrowed))
+    borrowed = F.array(*(F.xxhash64(nearest(b), nearest(b + 1)) for b in range(0, 1 << BIN_BITS, 2)))
+    keys = F.when(F.size("hashes") > FEW, full).otherwise(F.array_distinct(borrowed))
+    return signed.select("id", F.explode(keys).alias("key")).filter("key is not null")
 
 
-def similar_lines(line_a: Column, line_b: Column, similarity: float) -> Column:
-    """Whether the shingle sets of two lines have at least this Jaccard similarity."""
-    one, two = line_shingles(line_a), line_shingles(line_b)
+def similar(one: Column, two: Column, similarity: float) -> Column:
+    """Whether two sets of shingles have at least this Jaccard similarity."""
     common = F.size(F.array_intersect(one, two))
-    return common >= similarity * (F.size(one) + F.size(two) - common)
+    near = F.least(F.size(one), F.size(two)) >= similarity * F.greatest(F.size(one), F.size(two))
+    return near & (common >= similarity * (F.size(one) + F.size(two) - common))
 
 
 def drop_similar_lines(
@@ -95,19 +101,19 @@ def drop_similar_lines(
     # Equal lines are one node, so that copies never meet as pairs.
     places = lines.select("doc_id", "at", "id")
     hashed = lines.select("id", line_shingles(F.col("line")).alias("hashes"))
-    listed = scratch.save(hashed.select("id", F.explode(band_keys(F.col("hashes"))).alias("key")), "bands")
+    listed = scratch.save(with_band_keys(hashed), "bands")
     several = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     several = scratch.save(several.select("key"), "several")
     keys = scratch.save(listed.join(small_side(several), "key").select("key", "id").distinct(), "keys")
 
     wanted = scratch.save(keys.select("id").distinct(), "wanted")
-    texts = lines.select("id", "line").join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
-    texts = scratch.save(texts, "lines")
+    sets = hashed.join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
+    sets = scratch.save(sets, "sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in "b", "a":
-            pairs = pairs.join(texts.withColumnsRenamed({"id": side, "line": f"line_{side}"}), side)
-        return pairs.filter(similar_lines(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b")
+            pairs = pairs.join(sets.withColumnsRenamed({"id": side, "hashes": f"hashes_{side}"}), side)
+        return pairs.filter(similar(F.col("hashes_a"), F.col("hashes_b"), similarity)).select("a", "b")
 
     groups = linked_groups(keys, verify, scratch)
     placed = scratch.save(

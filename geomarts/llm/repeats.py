@@ -27,7 +27,7 @@ DEPTH = 400
 ANCHOR = 48
 # Text that one suffix array holds, about, and regions of one anchor that are sorted together.
 SHARD_BYTES = 1_000_000
-GROUP_REGIONS = 4_000
+GROUP_REGIONS = 8_000
 
 REGION = "doc_id long, start int, stop int, anchor long, content long"
 FOUND = "doc_id long, start int, stop int, string long"
@@ -82,7 +82,7 @@ def repeated_places(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray,
     string = np.cumsum(common_prefixes(joined, order) < depth)
     starts = (np.repeat(ends, np.diff(ends, prepend=-1))[: len(joined)] - np.arange(len(joined))) >= depth
     often = np.bincount(string, starts[order]) > 1
-    number = np.empty(len(joined), dtype=np.int64)
+    number = np.empty(len(joined), dtype=np.int32)
     number[order] = string
     return often[number] & starts, number
 

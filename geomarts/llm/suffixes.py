@@ -34,7 +34,7 @@ def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray) -> np.ndarr
     sizes = np.bincount(text, minlength=256)
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    result = np.empty(len(text), dtype=np.int64)
+    result = np.empty(len(text), dtype=np.int32)
     grouped, _, seed_sizes = _grouped(seeds, text)
     seed_ends = np.cumsum(seed_sizes)
 
@@ -81,7 +81,7 @@ def _rank_seeds(text: np.ndarray, seeds: np.ndarray, order: np.ndarray, depth: i
     ``order`` has the suffixes by the substring up to the next seed. Equal substrings get one
     name; the names of a seed and its followers are then ranked together, twice as many each time.
     """
-    number = np.full(len(text), -1)
+    number = np.full(len(text), -1, dtype=np.int32)
     number[seeds] = np.arange(len(seeds))
     by_substring = number[order]
     by_substring = by_substring[by_substring >= 0]
@@ -132,16 +132,16 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     n = len(text)
     if not n:
         return np.empty(0, dtype=np.int64)
-    before = np.full(n, -1)
+    before = np.full(n, -1, dtype=np.int32)
     before[suffixes[1:]] = suffixes[:-1]
-    at = np.arange(n)
+    at = np.arange(n, dtype=np.int32)
     goes_on = (at > 0) & (before > 0)
     goes_on[1:] &= (text[:-1] == text[before[1:] - 1]) & (before[:-1] == before[1:] - 1)
     fresh = np.flatnonzero(~goes_on)
     words = np.append(text, np.zeros(16, dtype=np.uint8)).astype(np.uint64)
     for width in (1, 2, 4):
         words = words[:-width] | (words[width:] << np.uint64(8 * width))
-    length = np.zeros(n, dtype=np.int64)
+    length = np.zeros(n, dtype=np.int32)
     active = fresh[before[fresh] >= 0]
     room = n - np.maximum(active, before[active])
     done = np.zeros(len(active), dtype=np.int64)
