@@ -56,10 +56,10 @@ def _tax(spark, source_dir):
 # -- staging, dimensions, fact, marts ---------------------------------------------------------
 
 
-def stage_records(spark: SparkSession, source_dir: str, loaded_at: _dt.datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
+def stage_records(spark: SparkSession, source_dir: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Staging view: raw rows unchanged plus loaded_at; registered as temp view ``staged``.
 
-    Pass ``loaded_at=None`` to stamp rows with the query's current time.
+    ``loaded_at`` is the load stamp; by default the time at which the query starts.
     """
     staged = star.stage(_raw(spark, source_dir), loaded_at)
     staged.createOrReplaceTempView("staged")
@@ -296,7 +296,7 @@ def load_raw_full_refresh(spark: SparkSession, source_dir: str, strict: bool = F
 
 def incremental_load_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge deliveries before mid-year, then the rest, into the per-file raw table."""
-    store = store_for(spark, "incremental_load_upsert")
+    store, _ = _stream_store(spark, "incremental_load_upsert", source_dir)
     rows = loading.incremental_load(spark, _files(spark, source_dir), store, [MID_YEAR])
     return rows.select("file_name", *tables.RAW_COLUMNS, "applied_at")
 
@@ -515,14 +515,14 @@ def approx_top_cells(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 
 def _stream_store(spark: SparkSession, job: str, source_dir: str) -> tuple[TableStore, str]:
-    """Store and checkpoint folder of a streaming job over one source folder."""
+    """Store and checkpoint folder of an incremental job over one source folder."""
     tag = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     store = store_for(spark, f"{job}/{tag}")
     return store, f"{store.root}/_stream_checkpoint"
 
 
 def _deliveries_stream(spark, source_dir):
-    return streams.delivery_stream(spark, source_dir, file_glob="record_files.parquet")
+    return streams.table_stream(spark, f"{source_dir.rstrip('/')}/record_files.parquet")
 
 
 def streaming_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

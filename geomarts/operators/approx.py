@@ -44,10 +44,13 @@ def approx_distinct_names_per_category(raw: DataFrame, rsd: float = 0.01) -> Dat
 def stratified_map_sample(raw: DataFrame, taxonomy: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each place event kept with probability ``fraction``; every group keeps at least one row.
 
-    The uniform draw is taken right after the scan, so the same seed over the same input
-    gives the same sample; groups whose draw kept nothing get their lowest-draw row.
+    The draw is a hash of the seed and the record itself, so the same seed gives the same sample
+    however the input is stored or split; exact copies of a record stay or go together. Groups
+    whose draw kept nothing get their lowest-draw row.
     """
-    places = place_events(raw, taxonomy, keep=("name",)).withColumn("_u", F.rand(seed))
+    places = place_events(raw, taxonomy, keep=("name", "description", "date"))
+    drawn = F.xxhash64(F.lit(seed), "category", "lat", "lon", "name", "description", "date")
+    places = places.withColumn("_u", F.pmod(drawn, F.lit(1 << 30)) / float(1 << 30))
     cols = ["category_group", "category", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "name"]
     kept = places.where(F.col("_u") < fraction).select(*cols)
     fallback = (

@@ -17,22 +17,25 @@ def terms(text) -> F.Column:
     """Lower-cased letter runs of at least two letters, in order of appearance."""
     c = F.col(text) if isinstance(text, str) else text
     runs = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(LETTER_RUN), 0)
-    return F.filter(F.transform(runs, lambda t: F.lower(t)), lambda t: F.length(t) >= 2)
+    # Lower-casing can lengthen a letter, so the length is that of the text as written.
+    return F.transform(F.filter(runs, lambda t: F.length(t) >= 2), lambda t: F.lower(t))
 
 
 def description_term_counts(raw: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per (group, term): total occurrences and rows containing the term.
 
-    Each row's terms are counted within the row first (map-side), so the shuffle carries
-    one entry per distinct term per row, then totals per group and term.
+    Each row's terms are sorted, so that the first occurrence of each is known within the row, and
+    one aggregation with map-side combining gives both counts.
     """
     rows = with_taxonomy(raw.where(F.col("category").isNotNull()).select("category", "description"), taxonomy)
-    rows = rows.select("category_group", F.monotonically_increasing_id().alias("_row"), terms("description").alias("_t"))
-    per_row = rows.select("category_group", "_row", F.explode("_t").alias("term")).groupBy(
-        "category_group", "_row", "term"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy("category_group", "term").agg(
-        F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("records")
+    rows = rows.select("category_group", F.sort_array(terms("description")).alias("_t"))
+    flagged = F.transform(
+        "_t", lambda t, i: F.struct(t.alias("term"), ((i == 0) | (t != F.get("_t", i - 1))).alias("first"))
+    )
+    return (
+        rows.select("category_group", F.explode(flagged).alias("_o"))
+        .groupBy("category_group", F.col("_o.term").alias("term"))
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("_o.first").alias("records"))
     )
 
 

@@ -71,16 +71,18 @@ def decode_payload(text):
         return False, None
     try:
         value = json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+        if not isinstance(value, list) or not all(isinstance(v, dict) for v in value):
+            return False, None
+        records = []
+        for obj in value:
+            rec = {c: _field_text(obj.get(c)) for c in RAW_COLUMNS}
+            rec["keys"] = list(obj.keys())
+            # Half of a surrogate pair is valid JSON but no text.
+            "".join([*rec["keys"], *(rec[c] or "" for c in RAW_COLUMNS)]).encode("utf-8")
+            records.append(rec)
+        return True, records
     except (ValueError, RecursionError):
         return False, None
-    if not isinstance(value, list) or not all(isinstance(v, dict) for v in value):
-        return False, None
-    records = []
-    for obj in value:
-        rec = {c: _field_text(obj.get(c)) for c in RAW_COLUMNS}
-        rec["keys"] = list(obj.keys())
-        records.append(rec)
-    return True, records
 
 
 @F.pandas_udf(DECODED_TYPE)

@@ -46,6 +46,15 @@ def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     )
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Streaming DataFrame over the delivery log at ``path``, one Parquet file or a folder of them."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    if status.isDirectory():
+        return delivery_stream(spark, path)
+    return delivery_stream(spark, target.getParent().toString(), file_glob=target.getName())
+
+
 def state_version(store: TableStore) -> str | None:
     info = store.current(STATE_LAYER, FILE_STATE)
     return info["version"] if info else None
@@ -256,7 +265,7 @@ def delivery_windows(
     stream: DataFrame, sink: str, checkpoint: str, window: str = "1 hour", watermark: str = "2 hours"
 ) -> None:
     """Records and deliveries per window of delivery time; windows close at the watermark and
-    deliveries arriving after their window closed are dropped. Closed windows are appended
+    deliveries arriving after their window closed are dropped. Repeated log rows count once. Closed windows are appended
     to Parquet files under ``sink``."""
     decoded = (
         dv.decode_deliveries(stream)
@@ -265,6 +274,7 @@ def delivery_windows(
     )
     counts = (
         decoded.withWatermark("event_time", watermark)
+        .dropDuplicates(["file_name", "event_time"])
         .groupBy(F.window("event_time", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("n_records").cast("long").alias("records"))
         .select(

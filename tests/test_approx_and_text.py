@@ -101,3 +101,19 @@ def test_name_search_ignores_case(spark, small_dir, term):
         if r.name is not None and "falls" in unicodedata.normalize("NFC", r.name).casefold()
     )
     assert got == want
+
+
+def test_map_sample_does_not_depend_on_partitions(spark, small_dir):
+    from geomarts.operators.approx import stratified_map_sample
+    from geomarts.sources.tables import category_taxonomy, place_records
+
+    raw, taxonomy = place_records(spark, small_dir), category_taxonomy(spark, small_dir)
+    one, two = (stratified_map_sample(df, taxonomy, 0.1) for df in (raw, raw.repartition(7)))
+    assert one.count() > 0 and one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_one_letter_words_are_no_terms(spark):
+    from geomarts.operators.text import terms
+
+    row = spark.createDataFrame([("İ ab AB c",)], "description string").select(terms("description").alias("t")).first()
+    assert row.t == ["ab", "ab"]

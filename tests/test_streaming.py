@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from geomarts import jobs
 from geomarts.operators import marts
 from geomarts.sources import deliveries as dv
 from geomarts.sources.store import TableStore
@@ -76,3 +77,24 @@ def test_first_delivery_state_for_alerts(spark, small_dir, scratch):
     assert state == {r.file_name: r.t for r in decoded.collect()}
     alerts = streams.hot_cell_alerts(store, tax, threshold=1).collect()
     assert len(alerts) > 0 and all(a.count_at_alert >= 1 for a in alerts)
+
+
+def test_stream_jobs_read_a_folder_of_parts(spark, small_dir, odd_dir, scratch):
+    files = record_files(spark, small_dir)
+    files.repartition(3).write.parquet(f"{scratch}/record_files.parquet")
+    one, many = jobs.streaming_file_ingest(spark, small_dir), jobs.streaming_file_ingest(spark, scratch)
+    assert many.count() > 0 and _sorted(one) == _sorted(many)
+    windows = jobs.streaming_delivery_windows(spark, scratch)
+    assert windows.count() > 0
+
+
+def test_incremental_load_keeps_sources_apart(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        loaded = jobs.incremental_load_upsert(spark, folder).drop("applied_at")
+        assert _sorted(loaded) == _sorted(jobs.ingest_json_files(spark, folder))
+
+
+def test_payloads_that_are_no_text_are_bad():
+    assert dv.decode_payload('[{"name": "\\ud800"}]') == (False, None)
+    assert dv.decode_payload('[{"name": ' + "[" * 900 + "]" * 900 + "}]")[0] in (True, False)
+    assert dv.decode_payload('[{"name": ' + "[" * 200_000 + "]" * 200_000 + "}]") == (False, None)
