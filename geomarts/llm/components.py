@@ -44,6 +44,7 @@ def linked_groups(
     verify: Callable[[DataFrame], DataFrame],
     scratch,
     within: Callable[[DataFrame], DataFrame] | None = None,
+    across: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """id and component under all verified links between ids that share a key.
 
@@ -58,6 +59,9 @@ def linked_groups(
     given, ``within`` takes families (family, id), the ids that were compared with the same one, and
     returns enough links (a, b) to join all that are linked within a family. Then only pairs of
     different families are listed.
+
+    Where the rows to compare are small, ``across`` can take over the last step: it gets (key, id,
+    component) of the keys whose ids are still apart, and returns the links (a, b) between components.
     """
     first = keys.groupBy("key").agg(F.min("id").alias("a"))
     shared = keys.join(first, "key").filter("a < id").groupBy("id", "a").count()
@@ -75,6 +79,8 @@ def linked_groups(
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = scratch.save(mixed.filter("low < high").select("key"), "mixed")
     open_keys = scratch.save(named.join(small_side(mixed), "key"), "open")
+    if across:
+        return components(links.unionByName(scratch.save(across(open_keys), "more")), scratch)
     apart = "a < b and of_a <> of_b"
     if within:
         open_keys = open_keys.join(family, "id", "left").withColumn("family", F.coalesce("family", "id"))

@@ -26,7 +26,8 @@ FEW = 32
 def line_shingles(line: Column) -> Column:
     """Distinct hashes of a line's shingles, ascending."""
     found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))"), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
+    # Unlike array_sort, sort_array runs without a comparison function of its own.
+    return F.sort_array(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
 
 
 def _bin(x: Column) -> Column:
@@ -43,24 +44,17 @@ def with_band_keys(lines: DataFrame) -> DataFrame:
     This is one-permutation MinHash: the hashes fall into bins by their leading bits, and the
     smallest of each bin is one value of the signature. ``hashes`` are ascending, so that is the
     first with these bits. Two neighbouring bins make a band, which is listed if both have a hash.
-    In a line of few shingles many bins are empty; there an empty bin borrows the hash whose
-    leading bits are nearest to its own. Two lines of similarity s have a band in common with
-    chance 1-(1-s^2)^8.
+    In a line of few shingles many bins are empty; there each value makes a band with the next one
+    that exists, and the last with the first. Lines of similarity 0.75 have a band in common with a
+    chance above 0.98, and above 0.99 from eight shingles on.
     """
     # A column of its own, as functions over arrays would work it out again for each element.
     minima = F.filter("hashes", lambda x, i: (i == 0) | (_bin(x) != _bin(F.get("hashes", i - 1))))
     signed = lines.filter(F.size("hashes") > 0).withColumn("minima", minima)
     follower = lambda i: F.get("minima", i + 1)
     full = F.transform("minima", lambda x, i: F.when(_band(follower(i)) == _band(x), F.xxhash64(x, follower(i))))
-
-    def nearest(bin_number: int) -> Column:
-        # The smallest unsigned difference in bits is the smallest signed one with the sign turned.
-        turn = ((bin_number << (64 - BIN_BITS)) ^ (1 << 63)) & ((1 << 64) - 1)
-        turn = F.lit(turn - (1 << 64) if turn >> 63 else turn).cast("long")
-        return F.array_min(F.transform("hashes", lambda x: x.bitwiseXOR(turn))).bitwiseXOR(turn)
-
-    borrowed = F.array(*(F.xxhash64(nearest(b), nearest(b + 1)) for b in range(0, 1 << BIN_BITS, 2)))
-    keys = F.when(F.size("hashes") > FEW, full).otherwise(F.array_distinct(borrowed))
+    ring = F.transform("minima", lambda x, i: F.xxhash64(x, F.coalesce(follower(i), F.get("minima", F.lit(0)))))
+    keys = F.when(F.size("hashes") > FEW, full).otherwise(ring)
     return signed.select("id", F.explode(keys).alias("key")).filter("key is not null")
 
 
@@ -86,7 +80,7 @@ def drop_similar_lines(
 
     Lines of at least ``min_chars`` characters are linked if their character shingles are similar;
     of each connected group, the first line of the document with the smallest id stays. Lines end
-    at a line feed. A pair of similarity 0.75 is found with a chance above 0.99.
+    at a line feed. A pair of similarity 0.75 is found with a chance above 0.98.
 
     A null text stays null and has no lines. Rows that repeat an id are one document: the same lines
     of each go. A row without an id keeps all its lines. An empty table gives an empty result.
@@ -100,22 +94,30 @@ def drop_similar_lines(
     )
     # Equal lines are one node, so that copies never meet as pairs.
     places = lines.select("doc_id", "at", "id")
-    hashed = lines.select("id", line_shingles(F.col("line")).alias("hashes"))
-    listed = scratch.save(with_band_keys(hashed), "bands")
+    shingled = lambda some: some.select("id", line_shingles(F.col("line")).alias("hashes"))
+    listed = scratch.save(with_band_keys(shingled(lines)), "bands")
     several = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     several = scratch.save(several.select("key"), "several")
     keys = scratch.save(listed.join(small_side(several), "key").select("key", "id").distinct(), "keys")
 
     wanted = scratch.save(keys.select("id").distinct(), "wanted")
-    sets = hashed.join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
-    sets = scratch.save(sets, "sets")
+    texts = lines.select("id", "line").join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
+    sets = scratch.save(shingled(texts), "sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in "b", "a":
             pairs = pairs.join(sets.withColumnsRenamed({"id": side, "hashes": f"hashes_{side}"}), side)
         return pairs.filter(similar(F.col("hashes_a"), F.col("hashes_b"), similarity)).select("a", "b")
 
-    groups = linked_groups(keys, verify, scratch)
+    def across(open_keys: DataFrame) -> DataFrame:
+        # The shingles travel with the keys, so that the join drops unlike pairs itself.
+        rows = open_keys.join(sets, "id")
+        one, two = (rows.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "hashes"))) for side in "ab")
+        near = similar(F.col("hashes_a"), F.col("hashes_b"), similarity)
+        met = (one["key"] == two["key"]) & F.expr("id_a < id_b and component_a <> component_b") & near
+        return one.join(two, met).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+    groups = linked_groups(keys, verify, scratch, across=across)
     placed = scratch.save(
         places.join(small_side(scratch.save(groups, "groups")), "id", "left").select(
             "doc_id", "at", F.coalesce("component", "id").alias("line_group")

@@ -6,6 +6,7 @@ All texts, pages and labels below are made up for these tests.
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -243,3 +244,32 @@ def test_empty_tables(spark):
         packing.pack(docs, Scratch(spark)),
     ):
         assert result.count() == 0
+
+
+def test_families_of_near_lines_end_in_one_group_each(spark):
+    # Made-up lines: every line differs from the family's first in one or two words.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    texts = []
+    for _ in range(6):
+        base = [word() for _ in range(24)]
+        for _ in range(25):
+            copy = list(base)
+            for at in rng.sample(range(24), rng.choice([1, 2, 3])):
+                copy[at] = word()
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+
+    def shingles(text):
+        return {text[m.start() : m.start() + lines.SHINGLE_CHARS] for m in re.finditer(r"(?<!\S)\S", text)}
+
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= lines.SIMILARITY * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id for r in lines.drop_similar_lines(docs, Scratch(spark)).filter("n_removed = 0").collect()}
+    assert kept == set(group)
