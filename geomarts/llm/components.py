@@ -39,6 +39,14 @@ def components(links: DataFrame, scratch) -> DataFrame:
     return leaves.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
+def _open_keys(keys: DataFrame, groups: DataFrame, scratch) -> DataFrame:
+    """key, id and component of the keys whose ids are in several components."""
+    named = keys.join(small_side(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = scratch.save(mixed.filter("low < high").select("key"), "mixed")
+    return scratch.save(named.join(small_side(mixed), "key"), "open")
+
+
 def linked_groups(
     keys: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
@@ -75,11 +83,14 @@ def linked_groups(
         links = links.unionByName(scratch.save(within(family), "within"))
     groups = scratch.save(components(links, scratch), "groups")
 
-    named = keys.join(small_side(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = scratch.save(mixed.filter("low < high").select("key"), "mixed")
-    open_keys = scratch.save(named.join(small_side(mixed), "key"), "open")
+    open_keys = _open_keys(keys, groups, scratch)
     if across:
+        # Each id meets the first of another component, which joins most that are still apart.
+        hubs = open_keys.groupBy("key").agg(F.min(F.struct("component", "id")).alias("hub"))
+        met = open_keys.join(hubs, "key").filter("component <> hub.component")
+        again = met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        links = scratch.save(links.unionByName(verify(scratch.save(again, "again"))), "links")
+        open_keys = _open_keys(keys, scratch.save(components(links, scratch), "groups"), scratch)
         return components(links.unionByName(scratch.save(across(open_keys), "more")), scratch)
     apart = "a < b and of_a <> of_b"
     if within:

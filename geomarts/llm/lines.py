@@ -21,6 +21,8 @@ MIN_CHARS = 10
 BIN_BITS = 4
 # Up to this many shingles, many bins are empty.
 FEW = 32
+# Words of 64 bits that tell most unlike sets of shingles apart.
+PARITY_WORDS = 4
 
 
 def line_shingles(line: Column) -> Column:
@@ -58,11 +60,38 @@ def with_band_keys(lines: DataFrame) -> DataFrame:
     return signed.select("id", F.explode(keys).alias("key")).filter("key is not null")
 
 
-def similar(one: Column, two: Column, similarity: float) -> Column:
-    """Whether two sets of shingles have at least this Jaccard similarity."""
-    common = F.size(F.array_intersect(one, two))
-    near = F.least(F.size(one), F.size(two)) >= similarity * F.greatest(F.size(one), F.size(two))
-    return near & (common >= similarity * (F.size(one) + F.size(two) - common))
+def with_parity(sets: DataFrame) -> DataFrame:
+    """The sets (id, hashes) with their size n and parity.
+
+    The parity has 64 * PARITY_WORDS bits, and each hash flips the one that it falls on.
+    A hash that two sets share flips the same bit in both, so their parities differ in no more bits
+    than the sets do in hashes.
+    """
+    flipped = (
+        "aggregate(filter(hashes, x -> pmod(shiftright(x, 6), {n}) = {i}), 0L,"
+        " (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))"
+    )
+    words = [F.expr(flipped.format(n=PARITY_WORDS, i=i)).alias(f"parity{i}") for i in range(PARITY_WORDS)]
+    return sets.select("id", "hashes", F.size("hashes").alias("n"), *words)
+
+
+def similar(similarity: float) -> Column:
+    """Whether the sets of two sides, _a and _b, have at least this Jaccard similarity.
+
+    Their sizes and parities rule out most pairs that are not similar before the hashes are compared.
+    """
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    differing = sum(F.bit_count(F.col(f"parity{i}_a").bitwiseXOR(F.col(f"parity{i}_b"))) for i in range(PARITY_WORDS))
+    return (
+        (F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b))
+        & ((1 + similarity) * differing <= (1 - similarity) * (n_a + n_b))
+        & ((1 + similarity) * F.size(F.array_intersect("hashes_a", "hashes_b")) >= similarity * (n_a + n_b))
+    )
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` with all columns but the key named for one side of a pair."""
+    return rows.withColumnsRenamed({c: f"{c}_{side}" for c in rows.columns if c != "key"})
 
 
 def drop_similar_lines(
@@ -102,20 +131,20 @@ def drop_similar_lines(
 
     wanted = scratch.save(keys.select("id").distinct(), "wanted")
     texts = lines.select("id", "line").join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
-    sets = scratch.save(shingled(texts), "sets")
+    sets = scratch.save(with_parity(shingled(texts)), "sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in "b", "a":
-            pairs = pairs.join(sets.withColumnsRenamed({"id": side, "hashes": f"hashes_{side}"}), side)
-        return pairs.filter(similar(F.col("hashes_a"), F.col("hashes_b"), similarity)).select("a", "b")
+            pairs = pairs.join(_side(sets, side).withColumnRenamed(f"id_{side}", side), side)
+        return pairs.filter(similar(similarity)).select("a", "b")
 
     def across(open_keys: DataFrame) -> DataFrame:
         # The shingles travel with the keys, so that the join drops unlike pairs itself.
-        rows = open_keys.join(sets, "id")
-        one, two = (rows.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "hashes"))) for side in "ab")
-        near = similar(F.col("hashes_a"), F.col("hashes_b"), similarity)
-        met = (one["key"] == two["key"]) & F.expr("id_a < id_b and component_a <> component_b") & near
-        return one.join(two, met).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+        rows = scratch.save(open_keys.join(sets, "id"), "apart")
+        apart = F.expr("key = key_b and id_a < id_b and component_a <> component_b")
+        other = _side(rows, "b").withColumnRenamed("key", "key_b")
+        met = _side(rows, "a").join(other, apart & similar(similarity))
+        return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
     groups = linked_groups(keys, verify, scratch, across=across)
     placed = scratch.save(
