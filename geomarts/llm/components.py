@@ -81,16 +81,17 @@ def linked_groups(
         family = scratch.save(family.join(family.select(F.col("family").alias("id")).distinct(), "id", "left_anti"), "family")
         family = scratch.save(family.union(family.select("family", F.col("family").alias("id")).distinct()), "families")
         links = links.unionByName(scratch.save(within(family), "within"))
-    groups = scratch.save(components(links, scratch), "groups")
-
-    open_keys = _open_keys(keys, groups, scratch)
     if across:
-        # Each id meets the first of another component, which joins most that are still apart.
+        # Each id meets one more, the first that was not compared with the same id as itself. This
+        # joins most groups that are still apart.
+        named = links.select(F.col("b").alias("id"), F.col("a").alias("component"))
+        open_keys = _open_keys(keys, named, scratch)
         hubs = open_keys.groupBy("key").agg(F.min(F.struct("component", "id")).alias("hub"))
-        met = open_keys.join(hubs, "key").filter("component <> hub.component")
+        met = open_keys.join(hubs, "key").filter("component <> hub.component and id <> hub.id")
         again = met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        links = scratch.save(links.unionByName(verify(scratch.save(again, "again"))), "links")
-        open_keys = _open_keys(keys, scratch.save(components(links, scratch), "groups"), scratch)
+        links = links.unionByName(scratch.save(verify(again), "again"))
+    open_keys = _open_keys(keys, scratch.save(components(links, scratch), "groups"), scratch)
+    if across:
         return components(links.unionByName(scratch.save(across(open_keys), "more")), scratch)
     apart = "a < b and of_a <> of_b"
     if within:

@@ -52,7 +52,7 @@ def with_band_keys(lines: DataFrame) -> DataFrame:
     """
     # A column of its own, as functions over arrays would work it out again for each element.
     minima = F.filter("hashes", lambda x, i: (i == 0) | (_bin(x) != _bin(F.get("hashes", i - 1))))
-    signed = lines.filter(F.size("hashes") > 0).withColumn("minima", minima)
+    signed = lines.withColumn("minima", minima)
     follower = lambda i: F.get("minima", i + 1)
     full = F.transform("minima", lambda x, i: F.when(_band(follower(i)) == _band(x), F.xxhash64(x, follower(i))))
     ring = F.transform("minima", lambda x, i: F.xxhash64(x, F.coalesce(follower(i), F.get("minima", F.lit(0)))))
