@@ -15,10 +15,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import approx, audits, delivery_audits, marts, quality, reports, spatial, star, temporal
+from geomarts.operators import approx, audits, cleaning, delivery_audits, marts, quality, reports, spatial, star, surroundings, temporal
 from geomarts.operators import text as text_ops
 from geomarts.operators.events import place_events
-from geomarts.plans import loading, warehouse
+from geomarts.plans import dashboard, loading, warehouse
 from geomarts.session import warehouse_dir
 from geomarts.session import work_dir as work_dir_for_checkpoints
 from geomarts.sources import deliveries as dv
@@ -206,6 +206,12 @@ def risk_distribution(spark: SparkSession, source_dir: str, min_events: int = 10
     return reports.risk_distribution(risk_levels(spark, source_dir, min_events))
 
 
+def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and events of every dashboard report, from the latest complete build of these deliveries."""
+    store, _ = _stream_store(spark, "refresh_dashboard", source_dir)
+    return dashboard.refresh_dashboard(spark, _files(spark, source_dir), _tax(spark, source_dir), store, _dt.datetime.now())
+
+
 def warehouse_sql(spark: SparkSession, source_dir: str, query: str | None = None) -> DataFrame:
     """Run SQL over the stored tables of a complete build (default: a per-group summary)."""
     store = store_for(spark, "warehouse_sql")
@@ -317,6 +323,12 @@ def daily_delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_audits.daily_delivery_counts(dv.decode_deliveries(_files(spark, source_dir)))
 
 
+def record_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records added and removed by each delivery, for copies that follow corrections."""
+    changes = delivery_audits.record_changes(dv.decode_deliveries(_files(spark, source_dir)))
+    return _publish_and_read(spark, "record_change_feed", loading.RAW_LAYER, "record_changes", changes)
+
+
 def region_change_between_builds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cells whose total or risk index differs between the mid-year build and the current one."""
     files = _files(spark, source_dir)
@@ -353,6 +365,12 @@ def validate_raw_records(spark: SparkSession, source_dir: str, strict: bool = Fa
     return counts
 
 
+def clean_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Analysis-ready records: typed, trimmed, dated from every source format, each once."""
+    clean = cleaning.clean_records(_raw(spark, source_dir), _tax(spark, source_dir))
+    return _publish_and_read(spark, "clean_records", "ds", "clean_records", clean)
+
+
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.column_profile(_raw(spark, source_dir))
 
@@ -445,6 +463,16 @@ def nearest_landmark_to_hazard(spark: SparkSession, source_dir: str) -> DataFram
     return spatial.nearest_landmark_to_hazard(_raw(spark, source_dir), _tax(spark, source_dir))
 
 
+def anomalies_around_quakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anomalies within 100 km of each earthquake or eruption, a year before and after it."""
+    return surroundings.anomalies_around_quakes(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
+def place_surroundings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hazards, landmarks and anomalies within 20 km of each landmark place."""
+    return surroundings.place_surroundings(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
 def geohash_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.geohash_cells(_raw(spark, source_dir), _tax(spark, source_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.sources import deliveries as dv
@@ -82,3 +82,30 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("objects_with_key"),
         F.count_distinct("file_name").alias("files_with_key"),
     ).withColumn("expected", F.col("key_name").isin(*RAW_COLUMNS))
+
+
+def record_changes(decoded: DataFrame) -> DataFrame:
+    """Records that each good delivery added to or removed from its file, with how many copies.
+
+    A record counts for its own delivery and against the file's next good one, so what a correction
+    leaves alone cancels out, and no two deliveries are joined.
+    """
+    in_file = Window.partitionBy("file_name").orderBy("delivered_at")
+    # Repeated log rows are one delivery.
+    before = F.lag("delivered_at").over(in_file)
+    log = decoded.where("good").withColumn("_before", before).where("_before is null or _before <> delivered_at")
+    rows = log.withColumn("_next", F.lead("delivered_at").over(in_file)).select(
+        "file_name", "delivered_at", "_next", F.explode("records").alias("_r")
+    )
+    signed = F.array(
+        F.struct(F.col("delivered_at").alias("at"), F.lit(1).alias("n")), F.struct(F.col("_next").alias("at"), F.lit(-1).alias("n"))
+    )
+    counted = rows.select("file_name", *(F.col(f"_r.{c}").alias(c) for c in RAW_COLUMNS), F.explode(signed).alias("_s"))
+    changes = (
+        counted.where("_s.at is not null")
+        .groupBy("file_name", F.col("_s.at").alias("delivered_at"), *RAW_COLUMNS)
+        .agg(F.sum("_s.n").alias("_n"))
+        .where("_n <> 0")
+    )
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")
+    return changes.select("file_name", "delivered_at", change, *RAW_COLUMNS, F.abs("_n").alias("copies"))
