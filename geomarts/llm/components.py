@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from .scratch import small_side
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each id on the left has one edge (u, v) and none on the right."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("v").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    roles = ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return roles.filter("out + into > 1 and out > 0").agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def components(links: DataFrame, scratch) -> DataFrame:
     """id and component (its smallest id) of every id in ``links`` (a, b).
 
@@ -20,21 +29,16 @@ def components(links: DataFrame, scratch) -> DataFrame:
     edges = scratch.save(
         links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
     )
-    before = None
-    while True:
+    while not _are_stars(edges):
         # Large star: all larger neighbours of u point to the smallest of u and its neighbours.
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = scratch.save(large, "large")
         # Small star: u and its smaller neighbours point to the smallest of them.
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         edges = scratch.save(small.unionByName(least.withColumnRenamed("m", "v")).distinct(), "edges")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     leaves = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return leaves.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
@@ -59,9 +63,10 @@ def linked_groups(
     ``keys`` has key and id, for keys that several ids share; ``verify`` takes pairs (a, b) and
     returns those that are links. First each id is compared with one other: of the smallest ids of its
     keys, the one that it shares the most keys with. This settles most groups of near copies, as
-    their original shares more with each copy than the copies do with each other. Then, for keys whose ids are still
-    in several components, all pairs across components are compared. So no link that could join two
-    components is missed, and the pairs within a group of near copies are never listed.
+    their original shares more with each copy than the copies do with each other. Then, for keys
+    whose ids are still in several components, all pairs across components are compared. So no link
+    that could join two components is missed, and the pairs within a group of near copies are never
+    listed.
 
     Copies that are just too different to be linked would still give all pairs of their group. If
     given, ``within`` takes families (family, id), the ids that were compared with the same one, and

@@ -154,6 +154,15 @@ def test_chunks_resist_insertions(spark):
     assert got[2].kept_sha256 == hashlib.sha256(got[2].text.encode()).hexdigest()
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    ring = [(i, 200 + (i - 199) % 20) for i in range(200, 220)]
+    links = chain[::-1] + ring + [(5, n) for n in range(6, 30)] + [(7, 7), (6, 5), (40, 39), (39, 41)]
+    got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long"), Scratch(spark)).collect()}
+    want = {n: 100 for n in range(100, 161)} | {n: 200 for n in range(200, 220)} | {n: 5 for n in range(5, 30)}
+    assert got == want | {39: 39, 40: 39, 41: 39}
+
+
 def test_similar_lines(spark):
     rng = random.Random(6)
     line, other = words(rng, 40), words(rng, 40)
