@@ -13,7 +13,7 @@ from .components import linked_groups
 from .scratch import small_side
 
 SIMILARITY = 0.75
-# A shingle is this many characters from the start of a word on.
+# A shingle is this many characters, from any character on.
 SHINGLE_CHARS = 10
 # Shorter lines (list marks, headings) stay.
 MIN_CHARS = 10
@@ -26,8 +26,14 @@ PARITY_WORDS = 4
 
 
 def line_shingles(line: Column) -> Column:
-    """Distinct hashes of a line's shingles, ascending."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}))"), F.lit(1))
+    """Distinct hashes of a line's shingles, ascending.
+
+    Shingles begin at every character, so text without spaces is compared to its end too. White space
+    around the line does not count, and a line shorter than a shingle is one itself.
+    """
+    inner = F.trim(F.lower(line), F.lit(" \t\r\f\v"))
+    pattern = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|\A.{{1,{SHINGLE_CHARS - 1}}}\z))"
+    found = F.regexp_extract_all(inner, F.lit(pattern), F.lit(1))
     # Unlike array_sort, sort_array runs without a comparison function of its own.
     return F.sort_array(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
 
@@ -72,7 +78,9 @@ def with_parity(sets: DataFrame) -> DataFrame:
         " (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))"
     )
     words = [F.expr(flipped.format(n=PARITY_WORDS, i=i)).alias(f"parity{i}") for i in range(PARITY_WORDS)]
-    return sets.select("id", "hashes", F.size("hashes").alias("n"), *words)
+    # Half of each hash tells the shingles of two lines apart, and takes half the room.
+    halves = F.transform("hashes", lambda x: F.shiftright(x, 32).cast("int")).alias("hashes")
+    return sets.select("id", halves, F.size("hashes").alias("n"), *words)
 
 
 def similar(similarity: float) -> Column:

@@ -6,7 +6,6 @@ All texts, pages and labels below are made up for these tests.
 import hashlib
 import os
 import random
-import re
 import zlib
 from collections import Counter
 
@@ -174,6 +173,18 @@ def test_similar_lines(spark):
     assert (got[3].n_lines, got[3].n_removed) == (2, 2)
 
 
+def test_lines_without_spaces_are_compared_to_their_end(spark):
+    # Made-up addresses and Chinese characters.
+    rng = random.Random(11)
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    opening, paragraph = han(12), han(80)
+    texts = [f"https://www.example.org/{words(rng, 6).replace(' ', '/')}" for _ in range(5)]
+    texts += [opening + han(60) for _ in range(4)] + [paragraph]
+    near = [f"{han(1)}{paragraph[1:]}", f"{paragraph[:40]}{han(2)}{paragraph[40:]}"]
+    got = {r.doc_id: r.n_removed for r in lines.drop_similar_lines(frame(spark, list(enumerate(texts + near))), Scratch(spark)).collect()}
+    assert got == {i: int(i >= len(texts)) for i in range(len(texts + near))}
+
+
 def test_best_boundaries_match_all_divisions():
     from itertools import combinations
 
@@ -270,7 +281,7 @@ def test_families_of_near_lines_end_in_one_group_each(spark):
     rng.shuffle(texts)
 
     def shingles(text):
-        return {text[m.start() : m.start() + lines.SHINGLE_CHARS] for m in re.finditer(r"(?<!\S)\S", text)}
+        return {text[i : i + lines.SHINGLE_CHARS] for i in range(len(text) - lines.SHINGLE_CHARS + 1)}
 
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
