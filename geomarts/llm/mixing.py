@@ -109,8 +109,9 @@ def mix(
     """Rate at which to take each document, so that the domains' tokens match ``weights``.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and domain, ``weights`` gives each domain
-    its share. The tokens wanted in all are ``total_tokens``; by default as many as the scarcest
-    domain can supply without repetition. Returns doc_id, tokens (words), domain (the likeliest),
+    its share. The tokens wanted in all are ``total_tokens``; by default as many as use up the domain
+    with the largest share. A domain that has too little text for that total is then taken whole and
+    stays below its share: nothing is repeated for it, and no text of the others is given up. Returns doc_id, tokens (words), domain (the likeliest),
     p (probability per domain, in the order of ``weights``), rate (expected number of copies) and
     copies (the rate rounded up or down by a hash of the id, so that it is right on average).
 
@@ -129,8 +130,12 @@ def mix(
     rows = scratch.save(posteriors(docs, model, len(domains)), "posteriors")
     if total_tokens is None:
         now = rows.agg(*(F.sum(F.col("tokens") * F.get("p", F.lit(i))) for i in range(len(domains)))).first()
-        total_tokens = min((x or 0.0) / s for x, s in zip(now, share) if s > 0)
-    rate, _ = fit_rates(rows, share * total_tokens)
+        now = np.array([x or 0.0 for x in now])
+        _, supply, largest = max(zip(share, now, share))
+        targets = np.minimum(share * supply / largest, now)
+    else:
+        targets = share * total_tokens
+    rate, _ = fit_rates(rows, targets)
     names = F.array(*(F.lit(d) for d in domains))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     return (

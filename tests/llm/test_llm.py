@@ -217,6 +217,19 @@ def test_mix_reaches_targets(spark):
     assert empty.count() == 0
 
 
+@pytest.mark.parametrize("n_poor", [0, 2, 150])
+def test_mix_keeps_good_text_when_poor_text_is_scarce(spark, n_poor):
+    rng = random.Random(10)
+    kinds = {"good": ["river", "stone", "cloud"], "poor": ["buy", "click", "now"]}
+    rows = [(i, k, " ".join(rng.choice(kinds[k]) for _ in range(20))) for i, k in enumerate(["good"] * 200 + ["poor"] * n_poor)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, domain string, text string"), [(i, k) for i, k, _ in rows]
+    labels = spark.createDataFrame(labels, "doc_id long, domain string")
+    got = mixing.mix(docs.drop("domain"), labels, {"good": 0.95, "poor": 0.05, "toxic": 0.0}, Scratch(spark)).toPandas()
+    copies = got.copies.groupby(got.doc_id < 200).sum()
+    assert copies[True] >= 195 and got[got.doc_id < 200].rate.between(0.95, 1.05).all()
+    assert copies.get(False, 0) <= min(n_poor, 25)
+
+
 def test_token_files_match_tokenizer(spark, corpus):
     from tokenizers import Tokenizer
 
