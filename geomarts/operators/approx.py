@@ -9,6 +9,9 @@ from geomarts.functions.coords import GRID_STEP, cell_label, grid_index, parse_c
 from geomarts.functions.text import normalised_name
 from geomarts.operators.events import place_events
 
+# Events that look alike are numbered so many at a time.
+DRAW_BLOCK = 10_000
+
 
 def approx_distinct_locations_per_cell(raw: DataFrame, step: float = GRID_STEP, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct coordinate pairs per cell."""
@@ -44,12 +47,16 @@ def approx_distinct_names_per_category(raw: DataFrame, rsd: float = 0.01) -> Dat
 def stratified_map_sample(raw: DataFrame, taxonomy: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each place event kept with probability ``fraction``; every group keeps at least one row.
 
-    The draw is a hash of the seed and the record itself, so the same seed gives the same sample
-    however the input is stored or split; exact copies of a record stay or go together. Groups
-    whose draw kept nothing get their lowest-draw row.
+    Events that look alike on the map are counted, and each of them has a draw of its own: a hash of
+    the seed, the event and its number among them. So the same seed gives the same sample however
+    the input is stored or split. Groups whose draw kept nothing get their lowest-draw row.
     """
-    places = place_events(raw, taxonomy, keep=("name", "description", "date"))
-    drawn = F.xxhash64(F.lit(seed), "category", "lat", "lon", "name", "description", "date")
+    alike = place_events(raw, taxonomy, keep=("name",)).groupBy("category_group", "category", "lat", "lon", "name").count()
+    # Numbered in blocks, so that no list of numbers grows with the count.
+    last = F.col("count") - 1
+    blocks = alike.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(DRAW_BLOCK))))
+    places = blocks.withColumn("_n", F.explode(F.sequence("_from", F.least(last, F.col("_from") + DRAW_BLOCK - 1))))
+    drawn = F.xxhash64(F.lit(seed), "category", "lat", "lon", "name", "_n")
     places = places.withColumn("_u", F.pmod(drawn, F.lit(1 << 30)) / float(1 << 30))
     cols = ["category_group", "category", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "name"]
     kept = places.where(F.col("_u") < fraction).select(*cols)

@@ -112,6 +112,20 @@ def test_map_sample_does_not_depend_on_partitions(spark, small_dir):
     assert one.count() > 0 and one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
 
 
+def test_map_sample_draws_each_copy_of_a_record(spark, small_dir):
+    from geomarts.operators.approx import stratified_map_sample
+    from geomarts.sources.tables import category_taxonomy
+
+    # One made-up record, repeated.
+    n, p = 25_000, 0.01
+    raw = spark.range(n).selectExpr(
+        "'caves' as category", "'47.5' as latitude", "'8.5' as longitude", "'Cave' as name", "'' as description", "'' as date"
+    )
+    for seed in range(3):
+        got = stratified_map_sample(raw, category_taxonomy(spark, small_dir), p, seed).count()
+        assert abs(got - p * n) <= 4 * math.sqrt(n * p * (1 - p)) + 1
+
+
 def test_one_letter_words_are_no_terms(spark):
     from geomarts.operators.text import terms
 
