@@ -1,8 +1,8 @@
 """Removal of repeated passages by content-defined chunks.
 
-A chunk ends where a rolling hash of the last bytes has a certain form, so its ends depend on the
-text around them alone: after an insertion, the chunks are soon the same again. Chunks with one
-digest are copies; the first stays.
+Chunks are chosen by hashes of their bytes alone, so equal passages have equal chunks wherever they
+stand. Equal chunks are where a match begins: it is extended byte by byte to both sides, as far as the
+text equals that around the chunk's first occurrence, which stays.
 """
 
 from __future__ import annotations
@@ -16,68 +16,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Bytes that the rolling hash looks back on; chunk sizes; all in bytes.
-REACH = 32
-MIN_CHUNK = 24
-MEAN_STEP = 32
-MAX_CHUNK = 512
-# Shortest run of repeated chunks that is removed: shorter ones are set phrases.
+from .scratch import small_side
+
+# Shortest passage that is removed, in bytes: shorter ones are set phrases.
 MIN_RUN = 120
+# Bytes of a chunk, a power of two.
+CHUNK = 64
+# Of so many chunks that start at successive bytes, one at least is chosen: every passage of MIN_RUN
+# bytes has one, and a match ends less than this many bytes from its outermost chunks.
+WINDOW = MIN_RUN - CHUNK + 1
 
-# One random number per byte value, from a fixed seed: all tasks and runs must agree.
-GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 32, 256, dtype=np.uint32)
+# One random number per byte value and an odd factor, from a fixed seed: all tasks and runs must agree.
+_RANDOM = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 257, dtype=np.uint64)
+BYTES, FACTOR = _RANDOM[:256], int(_RANDOM[256]) | 1
+# Stands for what lies beyond the ends of a text; UTF-8 has no such byte.
+BEYOND = b"\xff"
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Rolling hash at each byte: the sum of GEAR[byte] << age over the last REACH bytes.
+def chunk_hashes(data: bytes) -> np.ndarray:
+    """Hash of the CHUNK bytes from each byte on, as long as there are so many.
 
-    The sum over 2n bytes is the sum over n bytes, plus that of the n bytes before shifted by n.
+    The hash of 2n bytes is that of the first n times FACTOR ** n, plus that of the other n.
     """
-    h = GEAR[data]
+    if len(data) < CHUNK:
+        return np.empty(0, dtype=np.uint64)
+    h = BYTES[np.frombuffer(data, dtype=np.uint8)]
     n = 1
-    while n < REACH:
-        h[n:] = h[n:] + (h[:-n] << np.uint32(n))
+    while n < CHUNK:
+        h = h[:-n] * np.uint64(pow(FACTOR, n, 1 << 64)) + h[n:]
         n *= 2
     return h
 
 
-def chunk_ends(data: bytes) -> list[int]:
-    """Ends of the chunks of ``data``, ascending; the last is its length."""
-    if not data:
-        return []
-    h = gear_hashes(np.frombuffer(data, dtype=np.uint8))
-    # The high bits depend on all bytes in reach.
-    marks = np.flatnonzero(h < np.uint32((1 << 32) // MEAN_STEP)) + 1
-    ends, last = [], 0
-    for mark in [*marks.tolist(), len(data)]:
-        while mark - last > MAX_CHUNK:
-            last += MAX_CHUNK
-            ends.append(last)
-        if mark - last >= MIN_CHUNK or mark == len(data) > last:
-            ends.append(mark)
-            last = mark
-    return ends
+def choose_chunks(hashes: np.ndarray) -> np.ndarray:
+    """Starts of the chosen chunks, ascending: of each WINDOW successive ones, that of the smallest hash."""
+    if len(hashes) < WINDOW:
+        return np.empty(0, dtype=np.int64)
+    # Of equal hashes, the first counts.
+    low = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    n = 1
+    while n < WINDOW:
+        step = min(n, WINDOW - n)
+        low = np.minimum(low[:-step], low[step:])
+        n += step
+    starts = np.unique(low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    # Text that repeats itself every few bytes has equal chunks in a row; some of them are enough.
+    chosen = hashes[starts]
+    new = np.append(True, chosen[1:] != chosen[:-1])
+    step = (starts - starts[new][np.cumsum(new) - 1]) // (WINDOW // 2)
+    return starts[new | np.append(new[1:], True) | np.append(True, step[1:] != step[:-1])]
+
+
+def _bytes(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of each text; ``again`` marks one that the same text had before."""
+    """Chosen chunks of each text; ``again`` marks one that the same text had before."""
+    names = ["doc_id", "start", "digest", "again"]
     for batch in batches:
-        ids, starts, ends, digests, again = [], [], [], [], []
+        parts = [[np.empty(0, dtype=t)] for t in (np.int64, np.int32, np.int64, np.bool_)]
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            data, start, seen = (text or "").encode("utf-8", "surrogatepass"), 0, set()
-            for end in chunk_ends(data):
-                digest = hashlib.blake2b(data[start:end], digest_size=16).digest()
-                ids.append(doc_id)
-                starts.append(start)
-                ends.append(end)
-                digests.append(digest)
-                again.append(digest in seen)
-                seen.add(digest)
-                start = end
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary()), pa.array(again, pa.bool_())],
-            ["doc_id", "start", "end", "digest", "again"],
-        )
+            hashes = chunk_hashes(_bytes(text))
+            starts = choose_chunks(hashes)
+            digests = hashes[starts].view(np.int64)
+            again = np.ones(len(starts), dtype=np.bool_)
+            again[np.unique(digests, return_index=True)[1]] = False
+            for part, values in zip(parts, (np.full(len(starts), doc_id), starts.astype(np.int32), digests, again)):
+                part.append(values)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in parts], names)
+
+
+AROUND = pa.list_(pa.struct([("digest", pa.int64()), ("first_start", pa.int32()), ("around", pa.binary())]))
+
+
+@F.arrow_udf(from_arrow_schema(pa.schema([("around", AROUND)]))["around"].dataType)
+def _around(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """Each wanted chunk with the WINDOW bytes before and after it."""
+    out = []
+    for text, chunks in zip(texts, wanted):
+        data = _bytes(text.as_py())
+        hashes = chunk_hashes(data).view(np.int64)
+        padded = BEYOND * WINDOW + data + BEYOND * WINDOW
+        # Rows that repeat an id may have other texts.
+        found = [(c["digest"], c["start"]) for c in chunks.as_py() if c["start"] < len(hashes) and hashes[c["start"]] == c["digest"]]
+        out.append([{"digest": d, "first_start": s, "around": padded[s : s + CHUNK + 2 * WINDOW]} for d, s in found])
+    return pa.array(out, AROUND)
+
+
+def repeated_runs(data: bytes, spans: list[dict]) -> list[list[int]]:
+    """Start and end of each stretch of ``data`` that equals text around first occurrences, ascending.
+
+    ``spans`` has the start of each repeated chunk, the text around its first occurrence, and where that
+    starts if it is in ``data`` itself, else null.
+    """
+    spans = sorted((s for s in spans if data[s["start"] : s["start"] + CHUNK] == s["around"][WINDOW:-WINDOW]), key=lambda s: s["start"])
+    runs: list[list[int]] = []
+    for i, span in enumerate(spans):
+        start, around = span["start"], span["around"]
+        end = start + CHUNK
+        if not runs or runs[-1][1] < start:
+            n = 0
+            while n < min(WINDOW, start) and data[start - n - 1] == around[WINDOW - n - 1]:
+                n += 1
+            start -= n
+        if i + 1 == len(spans) or spans[i + 1]["start"] > end:
+            n = 0
+            while n < min(WINDOW, len(data) - end) and data[end + n] == around[WINDOW + CHUNK + n]:
+                n += 1
+            end += n
+        if span["own_start"] is not None:
+            # The first occurrence stays, also if this one overlaps it.
+            start = max(start, span["own_start"] + CHUNK)
+        if runs and runs[-1][1] >= start:
+            runs[-1][1] = max(runs[-1][1], end)
+        elif start < end:
+            runs.append([start, end])
+    return runs
 
 
 CUT = pa.schema(
@@ -87,16 +142,11 @@ CUT = pa.schema(
 
 @F.arrow_udf(from_arrow_schema(CUT))
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the runs of repeated chunks; a run never parts a character."""
+    """Texts without the repeated runs of at least MIN_RUN bytes; a run never parts a character."""
     out = []
     for text, found in zip(texts, spans):
-        data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-        runs: list[list[int]] = []
-        for span in sorted((s["start"], s["end"]) for s in found.as_py() or []):
-            if runs and runs[-1][1] == span[0]:
-                runs[-1][1] = span[1]
-            else:
-                runs.append(list(span))
+        data = _bytes(text.as_py())
+        runs = repeated_runs(data, found.as_py() or [])
         kept, last, removed, n = [], 0, 0, 0
         for start, end in runs:
             if end - start < MIN_RUN:
@@ -124,8 +174,8 @@ def remove_repeats(docs: DataFrame, scratch, doc_id: str = "doc_id", text: str =
     """Every document without the passages that an earlier one has.
 
     Returns doc_id, text (what is left), n_bytes, n_removed, n_spans (runs removed) and kept_sha256
-    (of what is left). Of equal chunks, the first of the document with the smallest id stays. Runs
-    of repeated chunks shorter than MIN_RUN bytes stay too.
+    (of what is left). Each passage of at least MIN_RUN bytes is compared with the first occurrence of
+    its chunks, in the document with the smallest id; that one stays. Shorter repeats stay too.
 
     A null text is empty. Rows that repeat an id are one document told twice: the chunks of each
     stay or go alike. A row without an id is never the first, and keeps its text. An empty table
@@ -134,17 +184,26 @@ def remove_repeats(docs: DataFrame, scratch, doc_id: str = "doc_id", text: str =
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     found = scratch.save(
         rows.filter(F.col("doc_id").isNotNull()).mapInArrow(
-            _chunks, "doc_id long, start int, end int, digest binary, again boolean"
+            _chunks, "doc_id long, start int, digest long, again boolean"
         ),
         "chunks",
     )
     # Copies are combined before the shuffle, so a chunk that all documents share is no burden.
-    shared = (
-        found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    several = found.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.bool_or("again").alias("twice")
     )
-    repeated = found.join(shared, "digest", "left").filter(F.col("again") | (F.col("doc_id") > F.col("first")))
-    # A document's spans are at most its own length.
-    spans = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    several = scratch.save(several.filter("first < last or twice").select("digest", "first"), "several")
+    shared = scratch.save(found.join(small_side(several), "digest"), "shared")
+
+    firsts = shared.filter("doc_id = first and not again").groupBy("digest", "doc_id").agg(F.min("start").alias("start"))
+    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))
+    around = rows.join(wanted, "doc_id").select(F.explode(_around("text", "wanted")).alias("at")).select("at.*")
+    around = scratch.save(around.dropDuplicates(["digest"]), "around")
+
+    own_start = F.when(F.col("doc_id") == F.col("first"), F.col("first_start")).alias("own_start")
+    repeated = shared.filter("again or doc_id > first").join(around, "digest")
+    # A document's spans are a few times its own length.
+    spans = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", own_start, "around")).alias("spans"))
     return (
         rows.join(spans, "doc_id", "left").withColumn("cut", _cut("text", "spans")).select("doc_id", "cut.*")
     )

@@ -153,6 +153,17 @@ def test_chunks_resist_insertions(spark):
     assert got[2].kept_sha256 == hashlib.sha256(got[2].text.encode()).hexdigest()
 
 
+def test_every_copied_passage_of_fifty_words_is_cut_whole(spark):
+    rng = random.Random(12)
+    passages = [words(rng, 51) for _ in range(150)]
+    rows = [(i, f"{words(rng, 40)} <{p}> {words(rng, 40)}") for i, p in enumerate(passages)]
+    rows += [(1000 + i, f"{words(rng, 30)} ({p}) {words(rng, 50)}") for i, p in enumerate(passages)]
+    rows += [(2000, "a" * 900), (2001, f"{passages[0][::-1]} - {passages[0][::-1]}")]
+    got = {r.doc_id: r for r in chunks.remove_repeats(frame(spark, rows, True), Scratch(spark)).collect()}
+    assert all(got[i].n_removed == 0 and got[1000 + i].text == rows[150 + i][1].replace(p, "") for i, p in enumerate(passages))
+    assert chunks.CHUNK <= len(got[2000].text) < 2 * chunks.MIN_RUN and got[2001].text == f"{passages[0][::-1]} - "
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     ring = [(i, 200 + (i - 199) % 20) for i in range(200, 220)]
