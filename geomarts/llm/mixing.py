@@ -52,13 +52,19 @@ def _text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
-def posteriors(docs: DataFrame, model, n_domains: int) -> DataFrame:
-    """doc_id, tokens and an array with the probability of each domain."""
+def posteriors(docs: DataFrame, model, n_domains: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, tokens, an array p with the probability of each domain, and kept.
+
+    The struct kept has _chance, a draw from [0, 1), and the columns ``keep`` of ``docs``.
+    """
     p = vector_to_array("probability")
     # A domain that no labelled row has gets no probability.
     full = F.transform(F.sequence(F.lit(0), F.lit(n_domains - 1)), lambda i: F.coalesce(F.get(p, i), F.lit(0.0)))
-    scored = model.transform(docs.select("doc_id", _text(), word_count().alias("tokens")))
-    return scored.select("doc_id", "tokens", full.alias("p"))
+    # A row without an id is drawn by its text.
+    drawn = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit("copies"))
+    chance = F.pmod(drawn, F.lit(1 << 20)) / float(1 << 20)
+    rows = docs.select("doc_id", _text(), word_count().alias("tokens"), F.struct(chance.alias("_chance"), *keep).alias("kept"))
+    return model.transform(rows).select("doc_id", "tokens", full.alias("p"), "kept")
 
 
 def fit_rates(rows: DataFrame, targets: np.ndarray, max_steps: int = MAX_STEPS) -> tuple[Column, np.ndarray]:
@@ -105,6 +111,7 @@ def mix(
     scratch,
     total_tokens: float | None = None,
     max_labelled: int = MAX_LABELLED,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rate at which to take each document, so that the domains' tokens match ``weights``.
 
@@ -114,6 +121,7 @@ def mix(
     stays below its share: nothing is repeated for it, and no text of the others is given up. Returns doc_id, tokens (words), domain (the likeliest),
     p (probability per domain, in the order of ``weights``), rate (expected number of copies) and
     copies (the rate rounded up or down by a hash of the id, so that it is right on average).
+    ``keep`` names columns of ``docs`` to hand through.
 
     A null or empty text has no tokens and a rate of its own probabilities. Without labels for at
     least one domain, or with an empty table, every document has rate 1. Repeated rows each get a
@@ -125,9 +133,9 @@ def mix(
     columns = "doc_id", "tokens", "domain", "p", "rate", "copies"
     if docs.isEmpty() or labels.filter(F.col("domain").isin(domains)).join(docs, "doc_id", "left_semi").isEmpty():
         none = F.lit(None).cast("string").alias("domain"), F.lit(None).cast("array<double>").alias("p")
-        return docs.select("doc_id", word_count().alias("tokens"), *none, F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+        return docs.select("doc_id", word_count().alias("tokens"), *none, F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), *keep)
     model = fit_domains(docs, labels, domains, max_labelled)
-    rows = scratch.save(posteriors(docs, model, len(domains)), "posteriors")
+    rows = scratch.save(posteriors(docs, model, len(domains), keep), "posteriors")
     if total_tokens is None:
         now = rows.agg(*(F.sum(F.col("tokens") * F.get("p", F.lit(i))) for i in range(len(domains)))).first()
         now = np.array([x or 0.0 for x in now])
@@ -137,10 +145,9 @@ def mix(
         targets = share * total_tokens
     rate, _ = fit_rates(rows, targets)
     names = F.array(*(F.lit(d) for d in domains))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
     return (
         rows.withColumn("rate", rate)
         .withColumn("domain", F.get(names, F.array_position("p", F.array_max("p")).cast("int") - 1))
-        .withColumn("copies", F.floor(F.col("rate") + F.coalesce(chance, F.lit(0.5))).cast("int"))
-        .select(*columns)
+        .withColumn("copies", F.floor(F.col("rate") + F.col("kept._chance")).cast("int"))
+        .select(*columns, *(F.col(f"kept.{c}").alias(c) for c in keep))
     )

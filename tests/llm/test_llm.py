@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from geomarts.llm import chunks, lines, mixing, neighbours, packing, quality, repeats, similar_sets, suffixes, token_files, warc
 from geomarts.llm.components import components
 from geomarts.llm.scratch import Scratch
@@ -241,6 +242,19 @@ def test_mix_keeps_good_text_when_poor_text_is_scarce(spark, n_poor):
     assert copies.get(False, 0) <= min(n_poor, 25)
 
 
+def test_pipeline_stages_keep_rows_without_an_id_and_one_of_equal_rows(spark, tmp_path):
+    rng = random.Random(13)
+    rows = [(i, words(rng, 30)) for i in range(20)]
+    odd = [(None, words(rng, 30)), (None, words(rng, 30)), (3, rows[3][1]), (3, rows[3][1]), (4, words(rng, 30))]
+    docs = frame(spark, rows + odd).selectExpr("*", "'en' as lang", "'a' as source", "length(text) as n_chars")
+    spark.range(20).selectExpr("id as doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    one = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path))
+    want = sorted(t for _, t in rows + odd[:2] + odd[4:])
+    assert sorted(r.text for r in one.collect()) == want
+    mixed = corpus_pipeline.mix_kinds(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and sorted(r.text for r in mixed.collect()) == sorted(t for _, t in rows + odd)
+
+
 def test_token_files_match_tokenizer(spark, corpus):
     from tokenizers import Tokenizer
 
