@@ -10,7 +10,20 @@ from pyspark.sql import functions as F
 
 from geomarts.sources.tables import read_table
 
-from . import chunks, lines, mixing, neighbours, packing, quality, repeats, similar_sets, token_files, warc
+from . import (
+    chunks,
+    credentials,
+    infill,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    similar_sets,
+    token_files,
+    warc,
+)
 from .scratch import Scratch
 
 # Share of the tokens that each kind of text is to have.
@@ -93,3 +106,29 @@ def remove_repeated_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
     return lines.drop_similar_lines(read_table(spark, source_dir, "documents"), Scratch(spark))
+
+
+def rearrange_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle text, and of the text restored from it."""
+    cut = infill.fill_in_middle(read_table(spark, source_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of each kind in every document, and where all of them stand."""
+    found = credentials.find_secrets(read_table(spark, source_dir, "documents"), Scratch(spark))
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in (credentials.ASSIGN, credentials.ACCESS, credentials.HEX)],
+        F.sha2(credentials.span_list(F.col("base")), 256).alias("base_sha256"),
+        credentials.span_list(F.col("spans")).alias("spans"),
+    )
