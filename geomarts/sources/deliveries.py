@@ -65,21 +65,29 @@ def _field_text(value):
     return _render(value)
 
 
+def parse_json(text: str):
+    """Decoded JSON with all numbers kept as text; the tokens NaN and Infinity count as numbers."""
+    return json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+
+
+def record_texts(obj: dict) -> dict:
+    """The six texts of a decoded record object."""
+    record = {c: _field_text(obj.get(c)) for c in RAW_COLUMNS}
+    # Half of a surrogate pair is valid JSON but no text.
+    "".join(value or "" for value in record.values()).encode("utf-8")
+    return record
+
+
 def decode_payload(text):
     """(good, records) for one payload; records are dicts of the six texts plus ``keys``."""
     if text is None:
         return False, None
     try:
-        value = json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+        value = parse_json(text)
         if not isinstance(value, list) or not all(isinstance(v, dict) for v in value):
             return False, None
-        records = []
-        for obj in value:
-            rec = {c: _field_text(obj.get(c)) for c in RAW_COLUMNS}
-            rec["keys"] = list(obj.keys())
-            # Half of a surrogate pair is valid JSON but no text.
-            "".join([*rec["keys"], *(rec[c] or "" for c in RAW_COLUMNS)]).encode("utf-8")
-            records.append(rec)
+        records = [record_texts(obj) | {"keys": list(obj)} for obj in value]
+        "".join(key for record in records for key in record["keys"]).encode("utf-8")
         return True, records
     except (ValueError, RecursionError):
         return False, None
