@@ -23,6 +23,7 @@ from geomarts.session import warehouse_dir
 from geomarts.session import work_dir as work_dir_for_checkpoints
 from geomarts.sources import deliveries as dv
 from geomarts.sources import tables
+from geomarts.sources.delivery_log import DeliveryLog
 from geomarts.sources.store import TableStore
 from geomarts.streaming import deliveries as streams
 
@@ -301,10 +302,9 @@ def load_raw_full_refresh(spark: SparkSession, source_dir: str, strict: bool = F
 
 
 def incremental_load_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge deliveries before mid-year, then the rest, into the per-file raw table."""
+    """Merge deliveries before mid-year, then the rest, into the stored raw table."""
     store, _ = _stream_store(spark, "incremental_load_upsert", source_dir)
-    rows = loading.incremental_load(spark, _files(spark, source_dir), store, [MID_YEAR])
-    return rows.select("file_name", *tables.RAW_COLUMNS, "applied_at")
+    return loading.incremental_load(_files(spark, source_dir), store, [MID_YEAR])
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -544,59 +544,56 @@ def approx_top_cells(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 def _stream_store(spark: SparkSession, job: str, source_dir: str) -> tuple[TableStore, str]:
     """Store and checkpoint folder of an incremental job over one source folder."""
+    work_dir_for_checkpoints(spark)
     tag = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     store = store_for(spark, f"{job}/{tag}")
-    return store, f"{store.root}/_stream_checkpoint"
+    return store, f"{store.root}/_progress"
 
 
 def _deliveries_stream(spark, source_dir):
     return streams.table_stream(spark, f"{source_dir.rstrip('/')}/record_files.parquet")
 
 
+def _stream_into(spark: SparkSession, source_dir: str, job: str, tables=lambda log: [], keep: str = "latest"):
+    """Stream the deliveries of a folder into a job's log; returns the log and the tables that follow it."""
+    store, checkpoint = _stream_store(spark, job, source_dir)
+    log = DeliveryLog(store, keep)
+    following = tables(log)
+    streams.run_stream(_deliveries_stream(spark, source_dir), log, checkpoint, following)
+    return log, following
+
+
 def streaming_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest the delivery log as a stream into the per-file raw state; current rows."""
-    store, checkpoint = _stream_store(spark, "streaming_file_ingest", source_dir)
-    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint)
-    return streams.current_rows(store).select("file_name", *tables.RAW_COLUMNS, "applied_at")
+    """Current records of all files, taken in as a stream; bad deliveries stay in quarantine in the log."""
+    log, _ = _stream_into(spark, source_dir, "streaming_file_ingest")
+    return log.rows()
 
 
 def streaming_region_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region comparison kept current while files stream in, with redelivery corrections."""
-    store, checkpoint = _stream_store(spark, "streaming_region_counts", source_dir)
-    counts = streams.DerivedCounts(
-        store, "region_counts", ["cell_i", "cell_j"], streams.region_count_delta(_tax(spark, source_dir))
-    )
-    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint, [counts])
-    return streams.region_comparison_from_counts(counts.read())
+    tax = _tax(spark, source_dir)
+    _, [mart] = _stream_into(spark, source_dir, "streaming_region_counts", lambda log: [streams.region_comparison(log, tax)])
+    return mart.read()
 
 
 def streaming_time_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly trend mart with year-over-year changes kept current while files stream in."""
-    store, checkpoint = _stream_store(spark, "streaming_time_trends", source_dir)
-    counts = streams.DerivedCounts(
-        store,
-        "monthly_counts",
-        ["year", "month", "category_name", "category_group"],
-        streams.monthly_count_delta(_tax(spark, source_dir)),
-    )
-    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint, [counts])
-    return streams.time_trends_from_counts(counts.read())
+    tax = _tax(spark, source_dir)
+    _, [mart] = _stream_into(spark, source_dir, "streaming_time_trends", lambda log: [streams.time_trends(log, tax)])
+    return mart.read()
 
 
 def streaming_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct current record once, with its first delivery time and copies."""
-    store, checkpoint = _stream_store(spark, "streaming_dedup_records", source_dir)
-    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint)
-    return streams.dedup_records(store)
+    log, _ = _stream_into(spark, source_dir, "streaming_dedup_records")
+    return streams.dedup_records(log)
 
 
 def streaming_hot_cell_alerts(spark: SparkSession, source_dir: str, threshold: int = 500) -> DataFrame:
     """One alert per cell whose running count from first good deliveries reaches ``threshold``."""
-    store, checkpoint = _stream_store(spark, "streaming_hot_cell_alerts", source_dir)
-    streams.run_stream(spark, _deliveries_stream(spark, source_dir), store, checkpoint, keep="first")
-    alerts = streams.hot_cell_alerts(store, _tax(spark, source_dir), threshold)
-    store.publish(alerts, "alerts", "hot_cells")
-    return store.read("alerts", "hot_cells")
+    alerts = lambda log: [streams.HotCellAlerts(log, _tax(spark, source_dir), threshold)]
+    _, [mart] = _stream_into(spark, source_dir, "streaming_hot_cell_alerts", alerts, keep="first")
+    return mart.read()
 
 
 def streaming_delivery_windows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -608,21 +605,16 @@ def streaming_delivery_windows(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the place marts from deliveries before mid-year, then apply the rest by
-    merging only the per-cell differences they cause (including redelivery retractions)."""
-    tag = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    store = store_for(spark, f"incremental_mart_refresh/{tag}")
-    files = _files(spark, source_dir)
-    tax = _tax(spark, source_dir)
-    counts = streams.DerivedCounts(store, "region_counts", ["cell_i", "cell_j"], streams.region_count_delta(tax))
-    heat = streams.DerivedCounts(
-        store, "heatmap_sums", ["cell_i", "cell_j", "category_group"], streams.heatmap_sum_delta(tax)
-    )
-    mid = F.lit(MID_YEAR).cast("timestamp_ntz")
-    for batch in (files.where(F.col("delivered_at") < mid), files.where(F.col("delivered_at") >= mid)):
-        streams.merge_batch(batch, store)
-        counts.refresh()
-        heat.refresh()
-    store.publish(streams.geo_heatmap_from_sums(heat.read()), "marts", "geo_heatmap")
-    store.publish(streams.region_comparison_from_counts(counts.read()), "marts", "region_comparison")
-    return store.read("marts", "region_comparison")
+    """Build the place marts from deliveries before mid-year, then bring them up to date with the rest.
+
+    Only parts of the marts with changed cells are written; a repeated call writes nothing.
+    """
+    store, _ = _stream_store(spark, "incremental_mart_refresh", source_dir)
+    files, tax, log = _files(spark, source_dir), _tax(spark, source_dir), DeliveryLog(store)
+    comparison, heatmap = streams.region_comparison(log, tax), streams.geo_heatmap(log, tax)
+    middle = F.lit(MID_YEAR).cast("timestamp_ntz")
+    for batch in (files.where(F.col("delivered_at") < middle), files.where(F.col("delivered_at") >= middle)):
+        log.add(batch)
+        comparison.refresh()
+        heatmap.refresh()
+    return comparison.read()

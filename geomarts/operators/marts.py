@@ -68,8 +68,8 @@ def region_counts(places: DataFrame) -> DataFrame:
     )
 
 
-def finish_region_comparison(counts: DataFrame, step: float = GRID_STEP) -> DataFrame:
-    """Labels and indices from per-cell counts (cell_i, cell_j, four counts)."""
+def finish_region_comparison(counts: DataFrame, step: float = GRID_STEP, keep: tuple = ()) -> DataFrame:
+    """Labels and indices from per-cell counts (cell_i, cell_j, four counts), with the columns in ``keep``."""
     return counts.select(
         cell_label("cell_i", "cell_j", step).alias("region"),
         "total_count",
@@ -78,6 +78,7 @@ def finish_region_comparison(counts: DataFrame, step: float = GRID_STEP) -> Data
         "anomaly_count",
         percent("hazard_count", "total_count").alias("risk_index"),
         percent("landmark_count", "total_count").alias("tourism_index"),
+        *keep,
     )
 
 
@@ -106,19 +107,25 @@ def cell_category_counts(places: DataFrame) -> DataFrame:
     )
 
 
-def geo_heatmap_from_counts(counts: DataFrame, step: float = GRID_STEP) -> DataFrame:
-    agg = counts.groupBy("cell_i", "cell_j", "category_group").agg(
-        F.sum("event_count").cast("long").alias("event_count"),
-        F.sum("lat_sum").alias("_slat"),
-        F.sum("lon_sum").alias("_slon"),
-    )
-    return agg.select(
+def finish_geo_heatmap(sums: DataFrame, step: float = GRID_STEP, keep: tuple = ()) -> DataFrame:
+    """Labels and centroids from one row per cell and group: event_count, lat_sum and lon_sum."""
+    return sums.select(
         cell_label("cell_i", "cell_j", step).alias("geo_hash"),
-        exact_mean_rounded("_slat", "event_count", 4).alias("latitude"),
-        exact_mean_rounded("_slon", "event_count", 4).alias("longitude"),
+        exact_mean_rounded("lat_sum", "event_count", 4).alias("latitude"),
+        exact_mean_rounded("lon_sum", "event_count", 4).alias("longitude"),
         "category_group",
         "event_count",
+        *keep,
+    )
+
+
+def geo_heatmap_from_counts(counts: DataFrame, step: float = GRID_STEP) -> DataFrame:
+    agg = counts.groupBy("cell_i", "cell_j", "category_group").agg(
+        F.sum("event_count").cast("long").alias("event_count"),
+        F.sum("lat_sum").alias("lat_sum"),
+        F.sum("lon_sum").alias("lon_sum"),
     )
+    return finish_geo_heatmap(agg, step)
 
 
 def region_profile_from_counts(counts: DataFrame, step: float = GRID_STEP) -> DataFrame:
@@ -145,7 +152,7 @@ def monthly_counts(dated: DataFrame) -> DataFrame:
     )
 
 
-def with_year_over_year(counts: DataFrame) -> DataFrame:
+def with_year_over_year(counts: DataFrame, keep: tuple = ()) -> DataFrame:
     """Adds yoy_change_pct against the same month in the category's previous observed year.
 
     Gaps are skipped, not zero-filled. The window runs after aggregation, so each
@@ -161,6 +168,7 @@ def with_year_over_year(counts: DataFrame) -> DataFrame:
         "category_group",
         "event_count",
         percent(F.col("event_count") - prev, prev).alias("yoy_change_pct"),
+        *keep,
     )
 
 

@@ -1,27 +1,24 @@
-"""Streaming ingestion of delivered files with exactly-once derived tables.
-
-The delivery log is read with ``readStream``; each micro-batch is handled in
-``foreachBatch``:
-
-1. The batch is merged into the per-file state (one row per file: file_name, applied_at,
-   records). A good delivery replaces a file's records only if it is later than the one
-   applied, so replaying a batch changes nothing. Every merge that changes the state
-   commits a new immutable version.
-2. Each derived table (region counts, monthly counts) records in its commit which state
-   version it reflects. It is brought up to date by applying the signed difference
-   between that version and the current one (-1 for retracted records, +1 for new), so
-   a crash between the two commits is repaired by the next batch, and nothing is
-   counted twice.
-
-Progress through the log is kept in the stream's checkpoint folder, so a restarted
-query resumes after the last finished batch.
+"""Streaming ingestion of delivered files, with marts and alerts that follow each batch.
+
+The delivery log table is read with ``readStream``, and each micro-batch goes through three steps:
+
+1. Its new deliveries are added to the stored log (see ``sources.delivery_log``). A delivery that is
+   already there changes nothing, so a replayed batch does no harm.
+2. Totals per cell or month are brought up to date by the records that came or went. They note which
+   state of the log they stand for, so an interrupted step is made up for by the next one, and nothing
+   is counted twice.
+3. Marts and alerts are worked out again for those parts whose totals have changed.
+
+Progress through the table is kept in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.coords import GRID_STEP, cell_label
@@ -29,14 +26,22 @@ from geomarts.functions.dates import event_date
 from geomarts.operators import marts
 from geomarts.operators.events import place_events, with_taxonomy
 from geomarts.sources import deliveries as dv
-from geomarts.sources.store import TableStore
+from geomarts.sources.delivery_log import DeliveryLog
+from geomarts.sources.parts import PartedTable
 from geomarts.sources.tables import DELIVERY_SCHEMA, RAW_COLUMNS
 
-STATE_LAYER = "stream"
-FILE_STATE = "file_state"
+# Cells are stored in bands of this many rows of the grid; bands far outside the globe share a part.
+BAND_ROWS = 16
+BANDS = 64
+CATEGORY_PARTS = 16
 
 
-def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def band(cell_i) -> Column:
+    """Part that holds a row of cells."""
+    return F.pmod(F.floor(F.col(cell_i) / BAND_ROWS), F.lit(BANDS)).cast("string")
+
+
+def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 100) -> DataFrame:
     """Streaming DataFrame over Parquet delivery-log files of a folder, in arrival order."""
     return (
         spark.readStream.schema(DELIVERY_SCHEMA)
@@ -55,209 +60,168 @@ def table_stream(spark: SparkSession, path: str) -> DataFrame:
     return delivery_stream(spark, target.getParent().toString(), file_glob=target.getName())
 
 
-def state_version(store: TableStore) -> str | None:
-    info = store.current(STATE_LAYER, FILE_STATE)
-    return info["version"] if info else None
-
-
-def read_state(store: TableStore, version: str | None) -> DataFrame | None:
-    if version is None:
-        return None
-    return store.spark.read.parquet(store.table_dir(STATE_LAYER, FILE_STATE) + "/" + version)
+class Totals:
+    """Sums over the current records of a log, in parts; a part without changes keeps its files.
 
+    ``sums`` takes signed records and returns one row for each of ``keys``, where the first other
+    column counts rows; ``part`` names the part that a row belongs to.
+    """
 
-def merge_batch(batch: DataFrame, store: TableStore, keep: str = "latest") -> bool:
-    """Merge a batch of log rows into the per-file state; True if the state changed.
+    def __init__(self, log: DeliveryLog, name: str, keys: list[str], part: Column, sums: Callable[[DataFrame], DataFrame]):
+        self.log, self.keys, self.part, self.sums = log, keys, part, sums
+        self.table = PartedTable(log.table.store, "totals", name)
 
-    ``keep="latest"`` applies the latest good delivery of a file (current contents);
-    ``keep="first"`` keeps the first good delivery ever seen (by delivered_at).
-    """
-    decoded = dv.decode_deliveries(batch).where(F.col("good"))
-    order = F.col("delivered_at").desc() if keep == "latest" else F.col("delivered_at").asc()
-    w = Window.partitionBy("file_name").orderBy(order)
-    candidates = (
-        decoded.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .select("file_name", F.col("delivered_at").alias("applied_at"), "records")
-    )
-    current = read_state(store, state_version(store))
-    if current is None:
-        accepted = candidates
-        merged = candidates
-    else:
-        newer = (
-            F.col("applied_at") > F.col("_old_at") if keep == "latest" else F.col("applied_at") < F.col("_old_at")
-        )
-        accepted = (
-            candidates.join(current.select("file_name", F.col("applied_at").alias("_old_at")), "file_name", "left")
-            .where(F.col("_old_at").isNull() | newer)
-            .select("file_name", "applied_at", "records")
-        ).checkpoint()
-        if accepted.limit(1).count() == 0:
-            return False
-        merged = current.join(accepted.select("file_name"), "file_name", "left_anti").unionByName(accepted)
-    store.publish(merged, STATE_LAYER, FILE_STATE)
-    return True
-
-
-def signed_records(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Records that differ between two state versions: six texts, applied_at and sign."""
-    n = new.select("file_name", F.col("applied_at").alias("_new_at"), F.col("records").alias("_new"))
-    if old is None:
-        plus = n.select(F.explode("_new").alias("_r"), F.col("_new_at").alias("applied_at"), F.lit(1).alias("sign"))
-        return plus.select(*[F.col(f"_r.{c}").alias(c) for c in RAW_COLUMNS], "applied_at", "sign")
-    o = old.select("file_name", F.col("applied_at").alias("_old_at"), F.col("records").alias("_old"))
-    changed = o.join(n, "file_name", "full_outer").where(~F.col("_old_at").eqNullSafe(F.col("_new_at")))
-    minus = changed.where(F.col("_old").isNotNull()).select(
-        F.explode("_old").alias("_r"), F.col("_old_at").alias("applied_at"), F.lit(-1).alias("sign")
-    )
-    plus = changed.where(F.col("_new").isNotNull()).select(
-        F.explode("_new").alias("_r"), F.col("_new_at").alias("applied_at"), F.lit(1).alias("sign")
-    )
-    return minus.unionByName(plus).select(*[F.col(f"_r.{c}").alias(c) for c in RAW_COLUMNS], "applied_at", "sign")
+    def refresh(self) -> None:
+        number = self.log.table.state()["number"]
+        changes = self.log.changes(self.table.state().get("log", 0))
+        if changes is None:
+            return
+        changed = self.sums(changes)
+        values = [c for c in changed.columns if c not in self.keys]
+        changed = changed.where(reduce(or_, [F.col(c) != 0 for c in values])).withColumn("part", self.part).checkpoint()
+        parts = [row.part for row in changed.select("part").distinct().collect()]
+        old = self.table.read(parts)
+        both = changed if old is None else old.select(changed.columns).unionByName(changed)
+        total = both.groupBy(*self.keys, "part").agg(*[F.sum(c).cast(changed.schema[c].dataType).alias(c) for c in values])
+        if old is not None and not parts:
+            self.table.note(log=number)
+        else:
+            self.table.replace(total.where(F.col(values[0]) != 0), parts, log=number)
 
 
-class DerivedCounts:
-    """A counts table kept equal to an aggregate of the current state's records."""
+class Mart:
+    """A table worked out from totals, part by part; ``finish`` keeps the column ``part``."""
 
-    def __init__(self, store: TableStore, name: str, keys: list[str], delta: Callable[[DataFrame], DataFrame]):
-        self.store = store
-        self.name = name
-        self.keys = keys
-        self.delta = delta
+    def __init__(self, totals: Totals, name: str, finish: Callable[[DataFrame], DataFrame]):
+        self.totals, self.finish = totals, finish
+        self.table = PartedTable(totals.log.table.store, "marts", name)
 
     def refresh(self) -> None:
-        target = state_version(self.store)
-        info = self.store.current(STATE_LAYER, self.name)
-        source = info.get("source_version") if info else None
-        if target is None or source == target:
-            return
-        old_state = read_state(self.store, source)
-        changes = self.delta(signed_records(old_state, read_state(self.store, target)))
-        value_cols = [c for c in changes.columns if c not in self.keys]
-        if info is None:
-            merged = changes
-        else:
-            previous = self.store.read(STATE_LAYER, self.name)
-            both = previous.unionByName(changes)
-            merged = both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in value_cols])
-            merged = merged.select(*self.keys, *[F.col(c).cast(changes.schema[c].dataType).alias(c) for c in value_cols])
-        merged = merged.where(F.col(value_cols[0]) != 0)
-        self.store.publish(merged, STATE_LAYER, self.name, source_version=target)
+        self.totals.refresh()
+        now, state = self.totals.table.state(), self.table.state()
+        known = state.get("sources", {})
+        stale = [part for part in now["parts"].keys() | known.keys() if now["parts"].get(part) != known.get(part)]
+        if now["number"] and (stale or not state["number"]):
+            rows = self.finish(self.totals.table.read(stale))
+            self.table.replace(self.announce(rows, stale, now["number"]), stale, sources=now["parts"])
+
+    def announce(self, rows: DataFrame, parts: list[str], number: int) -> DataFrame:
+        """Called with the new rows of ``parts`` before they are stored."""
+        return rows
 
     def read(self) -> DataFrame:
-        return self.store.read(STATE_LAYER, self.name)
-
-
-def region_count_delta(taxonomy: DataFrame, step: float = GRID_STEP) -> Callable[[DataFrame], DataFrame]:
-    def delta(signed: DataFrame) -> DataFrame:
-        places = place_events(signed, taxonomy, step, keep=("sign",))
-        g = F.col("category_group")
-        s = F.col("sign")
-        zero = F.lit(0)
-        return places.groupBy("cell_i", "cell_j").agg(
-            F.sum(s).cast("long").alias("total_count"),
-            F.sum(F.when(g == "hazard", s).otherwise(zero)).cast("long").alias("hazard_count"),
-            F.sum(F.when(g == "landmark", s).otherwise(zero)).cast("long").alias("landmark_count"),
-            F.sum(F.when(g == "anomaly", s).otherwise(zero)).cast("long").alias("anomaly_count"),
-        )
-
-    return delta
+        return self.table.read().drop("part")
 
 
-def heatmap_sum_delta(taxonomy: DataFrame, step: float = GRID_STEP) -> Callable[[DataFrame], DataFrame]:
-    """Signed event counts and exact coordinate sums per (cell, group)."""
+def region_counts(log: DeliveryLog, taxonomy: DataFrame) -> Totals:
+    """Events per cell, in all and by group."""
 
-    def delta(signed: DataFrame) -> DataFrame:
-        places = place_events(signed, taxonomy, step, keep=("sign",))
-        s = F.col("sign")
-        return places.groupBy("cell_i", "cell_j", "category_group").agg(
-            F.sum(s).cast("long").alias("event_count"),
-            F.sum(F.col("lat").cast(marts.COORD_DECIMAL) * s).alias("lat_sum"),
-            F.sum(F.col("lon").cast(marts.COORD_DECIMAL) * s).alias("lon_sum"),
+    def sums(signed: DataFrame) -> DataFrame:
+        sign, group = F.col("sign"), F.col("category_group")
+        of_group = lambda name: F.sum(F.when(group == name, sign).otherwise(F.lit(0))).cast("long").alias(f"{name}_count")
+        return place_events(signed, taxonomy, keep=("sign",)).groupBy("cell_i", "cell_j").agg(
+            F.sum(sign).cast("long").alias("total_count"), of_group("hazard"), of_group("landmark"), of_group("anomaly")
         )
 
-    return delta
+    return Totals(log, "region_counts", ["cell_i", "cell_j"], band("cell_i"), sums)
 
 
-def geo_heatmap_from_sums(sums: DataFrame, step: float = GRID_STEP) -> DataFrame:
-    return marts.geo_heatmap_from_counts(sums.withColumn("category", F.lit(None).cast("string")), step)
+def region_comparison(log: DeliveryLog, taxonomy: DataFrame) -> Mart:
+    return Mart(
+        region_counts(log, taxonomy), "region_comparison", lambda counts: marts.finish_region_comparison(counts, keep=("part",))
+    )
 
 
-def monthly_count_delta(taxonomy: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    def delta(signed: DataFrame) -> DataFrame:
-        dated = (
-            signed.where(F.col("category").isNotNull())
-            .select("category", "sign", event_date("date").alias("_d"))
-            .where(F.col("_d").isNotNull())
+def geo_heatmap(log: DeliveryLog, taxonomy: DataFrame) -> Mart:
+    def sums(signed: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        return place_events(signed, taxonomy, keep=("sign",)).groupBy("cell_i", "cell_j", "category_group").agg(
+            F.sum(sign).cast("long").alias("event_count"),
+            F.sum(F.col("lat").cast(marts.COORD_DECIMAL) * sign).alias("lat_sum"),
+            F.sum(F.col("lon").cast(marts.COORD_DECIMAL) * sign).alias("lon_sum"),
         )
-        dated = with_taxonomy(dated, taxonomy)
-        return dated.groupBy(
-            F.year("_d").alias("year"), F.month("_d").alias("month"), F.col("category").alias("category_name"), "category_group"
-        ).agg(F.sum("sign").cast("long").alias("event_count"))
 
-    return delta
+    totals = Totals(log, "heatmap_sums", ["cell_i", "cell_j", "category_group"], band("cell_i"), sums)
+    return Mart(totals, "geo_heatmap", lambda rows: marts.finish_geo_heatmap(rows, keep=("part",)))
 
 
-def run_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    derived: list[DerivedCounts] = (),
-    keep: str = "latest",
-) -> None:
-    """Process everything available in ``stream`` and stop (restartable from ``checkpoint``)."""
+def time_trends(log: DeliveryLog, taxonomy: DataFrame) -> Mart:
+    """Monthly trends; all months of a category share a part, as each is compared with an earlier one."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, store, keep=keep)
-        for table in derived:
-            table.refresh()
-
-    for table in derived:
-        table.refresh()
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    def sums(signed: DataFrame) -> DataFrame:
+        dated = signed.select("category", "sign", event_date("date").alias("day")).where("category is not null and day is not null")
+        return with_taxonomy(dated, taxonomy).groupBy(
+            F.year("day").alias("year"), F.month("day").alias("month"), F.col("category").alias("category_name"), "category_group"
+        ).agg(F.sum("sign").cast("long").alias("event_count"))
 
+    part = F.pmod(F.xxhash64("category_name"), F.lit(CATEGORY_PARTS)).cast("string")
+    totals = Totals(log, "monthly_counts", ["year", "month", "category_name", "category_group"], part, sums)
+    return Mart(totals, "time_trends", lambda counts: marts.with_year_over_year(counts, keep=("part",)))
 
-def current_rows(store: TableStore) -> DataFrame:
-    """Rows of the current per-file state: file_name, six texts, applied_at."""
-    state = read_state(store, state_version(store))
-    return dv.explode_records(state.withColumnRenamed("applied_at", "delivered_at"))
 
+class HotCellAlerts(Mart):
+    """One alert for each cell whose running count reaches ``threshold``, with a feed of what changed.
 
-def region_comparison_from_counts(counts: DataFrame, step: float = GRID_STEP) -> DataFrame:
-    return marts.finish_region_comparison(counts, step)
+    Counts run in order of delivery time, over the first good delivery of each file. The feed has one row
+    for each alert that a batch raised, corrected or withdrew: region, change, alert_at and
+    count_at_alert. An alert that stays as it is appears in it once, whatever stops or repeats a batch.
+    """
 
+    def __init__(self, log: DeliveryLog, taxonomy: DataFrame, threshold: int = 500):
+        def sums(signed: DataFrame) -> DataFrame:
+            places = place_events(signed, taxonomy, keep=("sign", "applied_at"))
+            return places.groupBy("cell_i", "cell_j", "applied_at").agg(F.sum("sign").cast("long").alias("n"))
+
+        totals = Totals(log, "cell_steps", ["cell_i", "cell_j", "applied_at"], band("cell_i"), sums)
+        super().__init__(totals, f"hot_cells_{threshold}", lambda steps: first_steps_over(steps, threshold))
+        self.feed = PartedTable(log.table.store, "alerts", f"hot_cells_{threshold}")
+
+    def announce(self, rows: DataFrame, parts: list[str], number: int) -> DataFrame:
+        new, old = rows.checkpoint(), self.table.read(parts)
+        old = new.limit(0) if old is None else old
+        pairs = old.alias("old").join(new.alias("new"), "region", "full_outer")
+        pairs = pairs.where("not (old.alert_at <=> new.alert_at and old.count_at_alert <=> new.count_at_alert)")
+        change = F.when(F.col("old.alert_at").isNull(), "raised").when(F.col("new.alert_at").isNull(), "withdrawn")
+        changes = pairs.select("region", change.otherwise("corrected").alias("change"), "new.alert_at", "new.count_at_alert").checkpoint()
+        # A step that is done again replaces what it has announced before.
+        part = f"{number:08d}"
+        if part in self.feed.state()["parts"] or not changes.isEmpty():
+            self.feed.append(changes.withColumn("part", F.lit(part)), part, instead_of=[part])
+        return new
+
+
+def first_steps_over(steps: DataFrame, threshold: int, step: float = GRID_STEP) -> DataFrame:
+    """region, alert_at, count_at_alert and part: where each cell's running count first reaches ``threshold``."""
+    so_far = Window.partitionBy("cell_i", "cell_j").orderBy("applied_at").rowsBetween(Window.unboundedPreceding, 0)
+    running = steps.withColumn("running", F.sum("n").over(so_far)).where(F.col("running") >= threshold)
+    first = running.groupBy("cell_i", "cell_j", "part").agg(F.min(F.struct("applied_at", "running")).alias("first"))
+    return first.select(
+        cell_label("cell_i", "cell_j", step).alias("region"),
+        F.col("first.applied_at").alias("alert_at"),
+        F.col("first.running").alias("count_at_alert"),
+        "part",
+    )
 
-def time_trends_from_counts(counts: DataFrame) -> DataFrame:
-    return marts.with_year_over_year(counts)
 
+def run_stream(stream: DataFrame, log: DeliveryLog, checkpoint: str, tables: list[Mart] = ()) -> None:
+    """Take in everything available in ``stream`` and stop (restartable from ``checkpoint``)."""
 
-def dedup_records(store: TableStore) -> DataFrame:
-    """Each distinct record of the current deliveries once, with its first delivery and copies."""
-    rows = current_rows(store)
-    return rows.groupBy(*RAW_COLUMNS).agg(
-        F.min("applied_at").alias("first_delivered_at"), F.count(F.lit(1)).alias("copies")
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.add(batch)
+        for table in tables:
+            table.refresh()
 
+    # What the last run left undone, should no new batch come.
+    for table in tables:
+        table.refresh()
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
-def hot_cell_alerts(store: TableStore, taxonomy: DataFrame, threshold: int = 500, step: float = GRID_STEP) -> DataFrame:
-    """First delivery step at which each cell's running count reaches ``threshold``.
 
-    The state holds each file's first good delivery; counts per (cell, delivered_at step)
-    are accumulated in delivered_at order.
-    """
-    rows = current_rows(store)
-    places = place_events(rows, taxonomy, step, keep=("applied_at",))
-    steps = places.groupBy("cell_i", "cell_j", "applied_at").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("cell_i", "cell_j").orderBy("applied_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = steps.withColumn("running", F.sum("n").over(w)).where(F.col("running") >= threshold)
-    first = running.groupBy("cell_i", "cell_j").agg(F.min_by(F.struct("applied_at", "running"), "applied_at").alias("_f"))
-    return first.select(
-        cell_label("cell_i", "cell_j", step).alias("region"),
-        F.col("_f.applied_at").alias("alert_at"),
-        F.col("_f.running").cast("long").alias("count_at_alert"),
+def dedup_records(log: DeliveryLog) -> DataFrame:
+    """Each distinct record of the current deliveries once, with its first delivery and copies."""
+    return log.rows().groupBy(*RAW_COLUMNS).agg(
+        F.min("applied_at").alias("first_delivered_at"), F.count(F.lit(1)).alias("copies")
     )
 
 

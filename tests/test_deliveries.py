@@ -81,12 +81,11 @@ def test_failed_load_keeps_previous_raw(spark, small_dir, scratch):
 def test_incremental_merge_equals_full_ingest(spark, small_dir, scratch):
     store = TableStore(spark, scratch)
     files = record_files(spark, small_dir)
-    rows = loading.incremental_load(spark, files, store, ["2024-04-01 00:00:00", "2024-07-01 00:00:00"])
-    loading.merge_deliveries(spark, files, store)
-    got = sorted((tuple(r)[:7] for r in loading.applied_records(store).collect()), key=str)
+    rows = loading.incremental_load(files, store, ["2024-04-01 00:00:00", "2024-07-01 00:00:00"])
+    again = loading.incremental_load(files, store, [])
     want = sorted((tuple(r) for r in jobs.ingest_json_files(spark, small_dir).collect()), key=str)
     assert sorted((tuple(r)[:7] for r in rows.collect()), key=str) == want
-    assert got == want
+    assert sorted((tuple(r)[:7] for r in again.collect()), key=str) == want
 
 
 def test_schema_drift_counts(spark, small_dir):
