@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import approx, audits, cleaning, delivery_audits, marts, quality, reports, spatial, star, surroundings, temporal
+from geomarts.operators import approx, audits, cleaning, delivery_audits, density, marts, quality, reports, spatial, star, surroundings, temporal
 from geomarts.operators import text as text_ops
 from geomarts.operators.events import place_events
 from geomarts.plans import dashboard, loading, warehouse
@@ -475,6 +475,12 @@ def place_surroundings(spark: SparkSession, source_dir: str) -> DataFrame:
     return surroundings.place_surroundings(_raw(spark, source_dir), _tax(spark, source_dir))
 
 
+def density_place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of event places that lie close together, sparse places marked as noise."""
+    work_dir_for_checkpoints(spark)
+    return density.density_place_clusters(_raw(spark, source_dir))
+
+
 def geohash_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.geohash_cells(_raw(spark, source_dir), _tax(spark, source_dir))
 
