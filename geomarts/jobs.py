@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import approx, audits, cleaning, delivery_audits, density, marts, quality, reports, spatial, star, surroundings, temporal
+from geomarts.operators import approx, audits, cleaning, delivery_audits, density, marts, quality, reports, similarity, spatial, star, surroundings, temporal
 from geomarts.operators import text as text_ops
 from geomarts.operators.events import place_events
 from geomarts.plans import dashboard, loading, warehouse
@@ -481,6 +481,12 @@ def density_place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return density.density_place_clusters(_raw(spark, source_dir))
 
 
+def similar_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five busy regions whose mix of categories is most like that of each busy region."""
+    work_dir_for_checkpoints(spark)
+    return similarity.similar_regions(_raw(spark, source_dir), _tax(spark, source_dir))
+
+
 def geohash_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return spatial.geohash_cells(_raw(spark, source_dir), _tax(spark, source_dir))
 
