@@ -255,12 +255,10 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse from the raw records, run the declared checks, store the report."""
+    """Failures of the declared checks, from the report that each build of the warehouse stores."""
     store = store_for(spark, "quality_report")
     warehouse.build_from_raw(spark, _raw(spark, source_dir), _tax(spark, source_dir), store, loaded_at=DEFAULT_LOADED_AT, resume=True)
-    report = quality.run_checks(warehouse.open_warehouse(spark, store, register=False))
-    store.publish(report, "quality", "check_results")
-    return store.read("quality", "check_results")
+    return store.read(*warehouse.CHECK_REPORT)
 
 
 # -- delivered files --------------------------------------------------------------------------

@@ -66,6 +66,9 @@ REPORTED_TABLES = (
     "time_trends",
 )
 
+# Layer and name of the report of the declared checks; each build stores one.
+CHECK_REPORT = ("quality", "check_results")
+
 # Changing this invalidates stored tables on resume.
 MODEL_VERSION = "1"
 
@@ -98,15 +101,21 @@ def open_warehouse(spark: SparkSession, store: TableStore, register: bool = True
     manifest = store.current("_builds", "warehouse")
     if manifest is None:
         raise FileNotFoundError(f"no complete warehouse build under {store.root}")
+    tables = build_tables(store, manifest)
+    if register:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+    return tables
+
+
+def build_tables(store: TableStore, manifest: dict) -> dict[str, DataFrame]:
+    """Tables of the build that a manifest names."""
     tables = {}
     for name, version in manifest["versions"].items():
         layer, stored = stored_location(name)
         tables[name] = store.spark.read.parquet(store.table_dir(layer, stored) + "/" + version)
     loaded_at = _dt.datetime.fromisoformat(manifest["loaded_at"]) if manifest.get("loaded_at") else None
     tables["staged"] = star.stage(tables["raw"], loaded_at)
-    if register:
-        for name, df in tables.items():
-            df.createOrReplaceTempView(name)
     return tables
 
 
@@ -150,7 +159,7 @@ class WarehouseBuild:
     def use_raw(self, raw_version: dict) -> None:
         self.commits["raw"] = raw_version
 
-    def build_models(self, taxonomy: DataFrame, taxonomy_fingerprint: str) -> DataFrame:
+    def build_models(self, taxonomy: DataFrame, taxonomy_fingerprint: str, name: str | None = None) -> DataFrame:
         self.commits["taxonomy"] = {"version": taxonomy_fingerprint}
         staged = star.stage(self._table("raw"), self.loaded_at)
         staged.createOrReplaceTempView("staged")
@@ -173,8 +182,10 @@ class WarehouseBuild:
             "versions": {n: self.commits[n]["version"] for n in LAYERS},
             "rows": {n: self.commits[n]["rows"] for n in LAYERS},
             "loaded_at": self.loaded_at.isoformat() if self.loaded_at else None,
+            "name": name,
         }
         fingerprint = _hash(manifest["versions"])
+        self._check(manifest, fingerprint)
         current = self.store.current("_builds", "warehouse")
         if not (current and current.get("fingerprint") == fingerprint):
             self.store._write_new_file(
@@ -183,6 +194,12 @@ class WarehouseBuild:
             )
         return self.report()
 
+    def _check(self, manifest: dict, fingerprint: str) -> None:
+        """Run the declared checks on the new tables and store their report beside them."""
+        report = self.store.current(*CHECK_REPORT)
+        if not (report and report.get("fingerprint") == fingerprint):
+            self.store.publish(quality.run_checks(build_tables(self.store, manifest)), *CHECK_REPORT, fingerprint=fingerprint)
+
     def _next_build_name(self) -> str:
         names = self.store._commit_names("_builds", "warehouse")
         seq = int(names[-1].split(".")[0]) + 1 if names else 1
@@ -204,8 +221,9 @@ def build_warehouse(
     loaded_at: _dt.datetime | None = None,
     strict: bool = False,
     resume: bool = False,
+    name: str | None = None,
 ) -> DataFrame:
-    """Load delivered files into raw, rebuild every model, commit the manifest.
+    """Load delivered files into raw, rebuild and check every model, commit the manifest.
 
     Returns one row per table (table_name, row_count). Any failure stops the build at that
     table and is raised; tables committed before it stay, and the previous manifest still
@@ -213,7 +231,7 @@ def build_warehouse(
     """
     build = WarehouseBuild(spark, store, loaded_at=loaded_at, resume=resume)
     build.load(files, strict=strict)
-    return build.build_models(taxonomy, input_fingerprint(spark, taxonomy))
+    return build.build_models(taxonomy, input_fingerprint(spark, taxonomy), name)
 
 
 def build_from_raw(
@@ -232,8 +250,3 @@ def build_from_raw(
         info = store.publish(raw, RAW_LAYER, RAW_TABLE, fingerprint=fingerprint)
     build.use_raw(info)
     return build.build_models(taxonomy, input_fingerprint(spark, taxonomy))
-
-
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """The sixteen declared checks over a set of warehouse tables."""
-    return quality.run_checks(tables)

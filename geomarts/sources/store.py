@@ -4,7 +4,7 @@ Each table lives in ``<root>/<layer>/<name>/``. A write goes to a new version fo
 when it is complete is a small commit file added to ``_commits/``. Readers always open the
 version named by the newest commit file, so they never see a partly written table, and the
 previous version stays readable until its replacement is committed. One writer per table
-is assumed. Old versions are kept; removing them is left to the operator's retention policy.
+is assumed. Old versions are kept until ``plans.retention`` removes them.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._hconf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Version folders that this object has written: (layer, name, version).
+        self._written: set[tuple[str, str, str]] = set()
 
     # -- paths -------------------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
@@ -86,6 +88,7 @@ class TableStore:
         seq = int(names[-1].split(".")[0]) + 1 if names else 1
         version = f"v{seq:08d}-{uuid.uuid4().hex[:12]}"
         target = self.table_dir(layer, name) + "/" + version
+        self._written.add((layer, name, version))
         obs = Observation(f"publish_{layer}_{name}_{seq}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         info = {
@@ -98,3 +101,26 @@ class TableStore:
         info.update(extra)
         self._write_new_file(self.table_dir(layer, name) + f"/_commits/{seq:08d}.json", json.dumps(info))
         return info
+
+    def keep_only(self, kept: set[tuple[str, str, str]]) -> list[str]:
+        """Remove all versions that this object has written, but for ``kept``; returns their folders.
+
+        A table whose newest version goes is set back to its newest one that stays.
+        """
+        removed = []
+        for layer, name, version in sorted(self._written - kept):
+            if (self.current(layer, name) or {}).get("version") == version:
+                self._set_back(layer, name, kept)
+            folder = f"{self.table_dir(layer, name)}/{version}"
+            fs, path = self._fs(folder)
+            fs.delete(path, True)
+            self._written.discard((layer, name, version))
+            removed.append(folder)
+        return removed
+
+    def _set_back(self, layer: str, name: str, kept: set[tuple[str, str, str]]) -> None:
+        names = self._commit_names(layer, name)
+        records = (json.loads(self._read_text(f"{self.table_dir(layer, name)}/_commits/{n}")) for n in reversed(names))
+        # Without a version that stays, the table counts as built from nothing, and the next build replaces it.
+        info = next((r for r in records if (layer, name, r["version"]) in kept), {"version": None, "rows": 0, "fingerprint": None})
+        self._write_new_file(f"{self.table_dir(layer, name)}/_commits/{int(names[-1].split('.')[0]) + 1:08d}.json", json.dumps(info))
