@@ -134,6 +134,16 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------------------------
 
 
+def _stored_mart(spark: SparkSession, source_dir: str, name: str, build) -> DataFrame:
+    """A mart as reports read it: from storage, built first if the source tables have changed since."""
+    store, _ = _stream_store(spark, "report_marts", source_dir)
+    raw, tax = _raw(spark, source_dir), _tax(spark, source_dir)
+    fingerprint = ":".join([warehouse.MODEL_VERSION, *(warehouse.input_fingerprint(spark, table) for table in (raw, tax))])
+    if (store.current("marts", name) or {}).get("fingerprint") != fingerprint:
+        store.publish(build(raw, tax), "marts", name, fingerprint=fingerprint)
+    return store.read("marts", name)
+
+
 def category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return reports.category_breakdown(star.fct_events(raw), star.dim_category(raw, _tax(spark, source_dir)))
@@ -144,7 +154,7 @@ def group_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _heatmap(spark, source_dir):
-    return marts.geo_heatmap(_raw(spark, source_dir), _tax(spark, source_dir))
+    return _stored_mart(spark, source_dir, "geo_heatmap", marts.geo_heatmap)
 
 
 def heatmap_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,7 +174,7 @@ def top_cells(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
 
 
 def _trends(spark, source_dir):
-    return marts.time_trends(_raw(spark, source_dir), _tax(spark, source_dir))
+    return _stored_mart(spark, source_dir, "time_trends", marts.time_trends)
 
 
 def trend_rows_by_category(
@@ -192,7 +202,7 @@ def yoy_changes(
 
 
 def _comparison(spark, source_dir):
-    return marts.region_comparison(_raw(spark, source_dir), _tax(spark, source_dir))
+    return _stored_mart(spark, source_dir, "region_comparison", marts.region_comparison)
 
 
 def top_regions(spark: SparkSession, source_dir: str, min_events: int = 10) -> DataFrame:
@@ -327,6 +337,12 @@ def record_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_and_read(spark, "record_change_feed", loading.RAW_LAYER, "record_changes", changes)
 
 
+def region_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event counts of every region in each period of the delivery history."""
+    history = delivery_audits.region_history(dv.decode_deliveries(_files(spark, source_dir)), _tax(spark, source_dir))
+    return _publish_and_read(spark, "region_history", "marts", "region_history", history)
+
+
 def region_change_between_builds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cells whose total or risk index differs between the mid-year build and the current one."""
     files = _files(spark, source_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.coords import cell_label
+from geomarts.operators.events import ANOMALY, HAZARD, LANDMARK, place_events
 from geomarts.sources import deliveries as dv
 from geomarts.sources.tables import RAW_COLUMNS
 
@@ -84,11 +86,10 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
     ).withColumn("expected", F.col("key_name").isin(*RAW_COLUMNS))
 
 
-def record_changes(decoded: DataFrame) -> DataFrame:
-    """Records that each good delivery added to or removed from its file, with how many copies.
+def _comings_and_goings(decoded: DataFrame) -> DataFrame:
+    """Each record of a good delivery when it came (n = 1) and when the file's next one replaced it (n = -1).
 
-    A record counts for its own delivery and against the file's next good one, so what a correction
-    leaves alone cancels out, and no two deliveries are joined.
+    Columns: file_name, delivered_at, n and the six texts. No two deliveries are joined.
     """
     in_file = Window.partitionBy("file_name").orderBy("delivered_at")
     # Repeated log rows are one delivery.
@@ -101,11 +102,38 @@ def record_changes(decoded: DataFrame) -> DataFrame:
         F.struct(F.col("delivered_at").alias("at"), F.lit(1).alias("n")), F.struct(F.col("_next").alias("at"), F.lit(-1).alias("n"))
     )
     counted = rows.select("file_name", *(F.col(f"_r.{c}").alias(c) for c in RAW_COLUMNS), F.explode(signed).alias("_s"))
-    changes = (
-        counted.where("_s.at is not null")
-        .groupBy("file_name", F.col("_s.at").alias("delivered_at"), *RAW_COLUMNS)
-        .agg(F.sum("_s.n").alias("_n"))
-        .where("_n <> 0")
-    )
+    return counted.where("_s.at is not null").select("file_name", F.col("_s.at").alias("delivered_at"), F.col("_s.n").alias("n"), *RAW_COLUMNS)
+
+
+def record_changes(decoded: DataFrame) -> DataFrame:
+    """Records that each good delivery added to or removed from its file, with how many copies.
+
+    What a correction leaves alone comes and goes at once, and so cancels out.
+    """
+    changes = _comings_and_goings(decoded).groupBy("file_name", "delivered_at", *RAW_COLUMNS).agg(F.sum("n").alias("_n")).where("_n <> 0")
     change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")
     return changes.select("file_name", "delivered_at", change, *RAW_COLUMNS, F.abs("_n").alias("copies"))
+
+
+def region_history(decoded: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Each region's event counts over time: region, valid_from, valid_to (excluded; NULL if still valid), counts.
+
+    A row stands for the longest period without a change of its four counts. A region has no row while it
+    has no events. Deliveries with one delivered_at take effect together.
+    """
+    places = place_events(_comings_and_goings(decoded), taxonomy, keep=("delivered_at", "n"))
+    groups = {"total": F.lit(True)} | {name: F.col("category_group") == name for name in (HAZARD, LANDMARK, ANOMALY)}
+    counts = [f"{name}_count" for name in groups]
+    steps = places.groupBy("cell_i", "cell_j", "delivered_at").agg(
+        *[F.sum(F.when(member, F.col("n")).otherwise(0)).cast("long").alias(f"{name}_count") for name, member in groups.items()]
+    )
+    steps = steps.where(" or ".join(f"{count} <> 0" for count in counts))
+    in_cell = Window.partitionBy("cell_i", "cell_j").orderBy("delivered_at")
+    so_far = in_cell.rowsBetween(Window.unboundedPreceding, 0)
+    periods = steps.select(
+        cell_label("cell_i", "cell_j").alias("region"),
+        F.col("delivered_at").alias("valid_from"),
+        F.lead("delivered_at").over(in_cell).alias("valid_to"),
+        *[F.sum(count).over(so_far).alias(count) for count in counts],
+    )
+    return periods.where("total_count > 0")
