@@ -18,7 +18,7 @@ from geomarts.llm.wavelet import WaveletMatrix
 TOKEN = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 ODD_TEXTS = [
     None, "", " ", "\t\n ", "one", " one", "one ", "a  b\nc \n", "x <M> y", "é ü 漢字 😀 end\r\n", "no spaces" * 3, "<P", "a" * 70,
-]
+]
 
 
 def documents(spark, rows):
