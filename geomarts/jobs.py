@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import approx, audits, cleaning, delivery_audits, density, marts, quality, reports, similarity, spatial, star, surroundings, temporal
+from geomarts.operators import approx, audits, cleaning, delivery_audits, density, episodes, marts, quality, reports, similarity, spatial, star, surroundings, temporal
 from geomarts.operators import text as text_ops
 from geomarts.operators.events import place_events
 from geomarts.plans import dashboard, loading, warehouse
@@ -489,6 +489,13 @@ def place_surroundings(spark: SparkSession, source_dir: str) -> DataFrame:
     return surroundings.place_surroundings(_raw(spark, source_dir), _tax(spark, source_dir))
 
 
+def hazard_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outbreaks and swarms of hazard events, each as one occurrence."""
+    work_dir_for_checkpoints(spark)
+    found = episodes.hazard_episodes(_raw(spark, source_dir), _tax(spark, source_dir))
+    return _publish_and_read(spark, "hazard_episodes", "marts", "hazard_episodes", found)
+
+
 def density_place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clusters of event places that lie close together, sparse places marked as noise."""
     work_dir_for_checkpoints(spark)
