@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import approx, audits, cleaning, delivery_audits, density, episodes, marts, quality, reports, similarity, spatial, star, surroundings, temporal
+from geomarts.operators import approx, audits, cleaning, delivery_audits, density, episodes, marts, quality, reports, risk_forecast, similarity, spatial, star, surroundings, temporal
 from geomarts.operators import text as text_ops
 from geomarts.operators.events import place_events
 from geomarts.plans import dashboard, loading, warehouse
@@ -496,6 +496,33 @@ def hazard_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_and_read(spark, "hazard_episodes", "marts", "hazard_episodes", found)
 
 
+def hazard_risk_forecast(spark: SparkSession, source_dir: str, held_out: int = 2015) -> DataFrame:
+    """Hazard events that each region should expect per decade, with the decade from ``held_out`` on as a check.
+
+    Stores the models, and the held-out error beside those of two plain guesses.
+    """
+    work_dir_for_checkpoints(spark)
+    store, ahead = store_for(spark, "hazard_risk_forecast"), held_out + risk_forecast.DECADE
+    hazards = episodes.hazard_records(_raw(spark, source_dir), _tax(spark, source_dir)).checkpoint()
+    before, held, now = (risk_forecast.decade_counts(hazards, year) for year in (held_out - risk_forecast.DECADE, held_out, ahead))
+    store.publish(risk_forecast.train(before), "ml", "risk_model_held_out")
+    store.publish(risk_forecast.train(held), "ml", "risk_model")
+    checked = risk_forecast.estimate(held, store.read("ml", "risk_model_held_out"))
+    coming = risk_forecast.estimate(now, store.read("ml", "risk_model"))
+    forecast = checked.join(coming.select("region", F.col("estimate").alias("next_count")), "region").select(
+        "region",
+        F.col("history").alias("history_count"),
+        F.col("estimate").alias("expected_count"),
+        F.col("following").alias("actual_count"),
+        "next_count",
+        F.col("last").alias("last_count"),
+    )
+    store.publish(forecast, "marts", "hazard_risk")
+    stored = store.read("marts", "hazard_risk")
+    store.publish(risk_forecast.held_out_error(stored), "ml", "risk_held_out_error")
+    return stored.drop("last_count")
+
+
 def density_place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clusters of event places that lie close together, sparse places marked as noise."""
     work_dir_for_checkpoints(spark)
