@@ -13,13 +13,17 @@ from geomarts.operators.events import place_events
 DRAW_BLOCK = 10_000
 
 
-def approx_distinct_locations_per_cell(raw: DataFrame, step: float = GRID_STEP, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct coordinate pairs per cell."""
+def approx_distinct_locations_per_cell(raw: DataFrame, step: float = GRID_STEP) -> DataFrame:
+    """Distinct coordinate pairs per cell.
+
+    The count is exact: most cells hold few places, so a sketch for each cell and task would take far
+    more room than the distinct places themselves.
+    """
     pairs = raw.select(parse_coordinate("latitude").alias("lat"), parse_coordinate("longitude").alias("lon")).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
-    agg = pairs.groupBy(grid_index("lat", step).alias("i"), grid_index("lon", step).alias("j")).agg(
-        F.approx_count_distinct(F.struct("lat", "lon"), rsd).alias("approx_locations")
+    agg = pairs.distinct().groupBy(grid_index("lat", step).alias("i"), grid_index("lon", step).alias("j")).agg(
+        F.count(F.lit(1)).alias("approx_locations")
     )
     return agg.select(cell_label("i", "j", step).alias("geo_hash"), "approx_locations")
 
@@ -55,6 +59,8 @@ def stratified_map_sample(raw: DataFrame, taxonomy: DataFrame, fraction: float =
     # Numbered in blocks, so that no list of numbers grows with the count.
     last = F.col("count") - 1
     blocks = alike.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(DRAW_BLOCK))))
+    # The blocks of one event go to different tasks.
+    blocks = blocks.repartition("lat", "lon", "name", "_from")
     places = blocks.withColumn("_n", F.explode(F.sequence("_from", F.least(last, F.col("_from") + DRAW_BLOCK - 1))))
     drawn = F.xxhash64(F.lit(seed), "category", "lat", "lon", "name", "_n")
     places = places.withColumn("_u", F.pmod(drawn, F.lit(1 << 30)) / float(1 << 30))

@@ -96,7 +96,7 @@ def category_classifier(spark: SparkSession, raw: DataFrame, taxonomy: DataFrame
     ``model_path``, and label the held-out fifth of the labelled records."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+    from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexerModel
 
     data = labelled_records(raw, taxonomy).withColumn("tokens", record_tokens())
     train = data.where(~F.col("held_out"))
@@ -107,7 +107,9 @@ def category_classifier(spark: SparkSession, raw: DataFrame, taxonomy: DataFrame
     weights = F.create_map(*[F.lit(x) for c, n in sizes.items() for x in (c, total / (len(sizes) * n))])
     train = train.withColumn("weight", weights[F.col("category")])
     test = data.where(F.col("held_out"))
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
+    # All names of the taxonomy have a label, also those that only held-out records have.
+    names = sorted(r["category_name"] for r in taxonomy.select("category_name").distinct().collect())
+    indexer = StringIndexerModel.from_labels(names, inputCol="category", outputCol="label")
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(
@@ -115,8 +117,7 @@ def category_classifier(spark: SparkSession, raw: DataFrame, taxonomy: DataFrame
     )
     fitted = Pipeline(stages=[indexer, tf, idf, lr]).fit(train)
     fitted.write().overwrite().save(model_path)
-    labels = fitted.stages[0].labels
-    back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names)
     predicted = back.transform(fitted.transform(test)).select("name", "description", "category", "predicted_category")
     return predicted
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from geomarts.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
 
-def read_json_lines(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Records of every JSON Lines file under ``path`` with the fixed raw schema.
 
-    In strict mode a malformed line fails the read; otherwise malformed lines are dropped.
+    A malformed line fails the read, unless ``strict`` is off: then such lines are dropped.
     Keys outside the schema are ignored; a missing key or JSON null gives NULL.
     """
     return (
