@@ -34,10 +34,11 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], max_labe
     It is fitted on at most ``max_labelled`` labelled documents, chosen by a hash of their ids.
     Labels that are null or name another domain are not used.
     """
-    known = labels.filter(F.col("domain").isin(domains))
+    # Only labels of documents that are there count towards the limit.
+    known = labels.filter(F.col("domain").isin(domains)).join(docs, "doc_id", "left_semi").select("doc_id", "domain")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     number = sum((F.when(F.col("domain") == d, float(i)).otherwise(0.0) for i, d in enumerate(domains)), F.lit(0.0))
-    rows = docs.join(small_side(chosen, max_labelled), "doc_id").select(_text(), number.alias("label"))
+    rows = docs.select("doc_id", "text").join(small_side(chosen, max_labelled), "doc_id").select(_text(), number.alias("label"))
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\x20\x09-\x0D]+", minTokenLength=1)
     return Pipeline(
         stages=[

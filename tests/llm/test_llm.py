@@ -242,6 +242,15 @@ def test_mix_keeps_good_text_when_poor_text_is_scarce(spark, n_poor):
     assert copies.get(False, 0) <= min(n_poor, 25)
 
 
+def test_mix_learns_from_labels_of_its_own_documents(spark):
+    """Most labels belong to other documents, and a column of the documents is named like the labels'."""
+    rows = [(i, "x", "river stone" if i % 2 else "buy click") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, text string")
+    labels = spark.createDataFrame([(i, "good" if i % 2 else "poor") for i in range(2000)], "doc_id long, domain string")
+    got = mixing.mix(docs, labels, {"good": 0.5, "poor": 0.5}, Scratch(spark), max_labelled=20).toPandas()
+    assert len(got) == 40 and (got.domain == got.doc_id.map(lambda i: "good" if i % 2 else "poor")).all()
+
+
 def test_pipeline_stages_keep_rows_without_an_id_and_one_of_equal_rows(spark, tmp_path):
     rng = random.Random(13)
     rows = [(i, words(rng, 30)) for i in range(20)]
