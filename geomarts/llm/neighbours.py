@@ -2,7 +2,8 @@
 
 The index divides a sample's neighbour graph into equal parts that cut few of its edges, and
 trains a classifier to tell a vector's part. Every vector is stored under its likeliest part; a
-query looks into its several likeliest ones and ranks what it finds there by exact distance.
+query looks into its likeliest ones and ranks what it finds there by exact distance. How many those
+are is measured on vectors held out: a query the classifier is sure about looks into few.
 """
 
 from __future__ import annotations
@@ -15,10 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from .scratch import small_side
+
 # Vectors on which the index is fitted, at most; every vector is indexed.
-SAMPLE = 6_000
-PARTS = 16
-PROBES = 9
+SAMPLE = 10_000
+# Vectors to a part, about, and the bounds of the number of parts.
+PART_ROWS = 1_000
+PARTS = (16, 128)
+# Share of the nearest neighbours of held-out vectors that the searched parts must hold.
+RECALL = 0.95
+# Of so many vectors of the sample, one is held out.
+HELD_OUT = 5
 GRAPH_DEGREE = 10
 # Vectors or queries that one task holds at once.
 BLOCK = 20_000
@@ -84,6 +92,8 @@ class Router:
     centre: np.ndarray
     scale: float
     weights: np.ndarray
+    # A query looks into its likeliest parts until their probabilities sum up to more than this.
+    mass: float = 1.0
 
     @classmethod
     def fit(cls, x: np.ndarray, wanted: np.ndarray, steps: int = 300, rate: float = 0.5) -> "Router":
@@ -108,29 +118,52 @@ class Router:
         e = np.exp(logits - logits.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
+    def ranked(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Parts of each vector, likeliest first, and the summed probability of those before each."""
+        p = self.probabilities(x)
+        order = np.argsort(-p, axis=1, kind="stable")
+        p = np.take_along_axis(p, order, 1)
+        return order, np.cumsum(p, axis=1) - p
+
+    def searched(self, x: np.ndarray) -> list[np.ndarray]:
+        """Parts that each query looks into, likeliest first; at least one."""
+        order, before = self.ranked(x)
+        return [o[b <= self.mass].astype(np.int32) for o, b in zip(order, before)]
+
 
-def fit_router(x: np.ndarray, parts: int = PARTS) -> Router:
-    """Index of a sample of vectors, at least two."""
-    parts = max(1, min(parts, len(x) // 2))
-    graph = neighbour_graph(x)
-    part = balanced_parts(x, graph, parts)
+def fit_router(x: np.ndarray, parts: int = PARTS[0], recall: float = RECALL) -> Router:
+    """Index of a sample of vectors, at least two.
+
+    With fewer than ten vectors held out there is nothing to measure, and queries look everywhere.
+    """
+    held = np.arange(len(x)) % HELD_OUT == HELD_OUT - 1
+    known = x[~held]
+    parts = max(1, min(parts, len(known) // 2))
+    graph = neighbour_graph(known)
+    part = balanced_parts(known, graph, parts)
     wanted = np.eye(parts)[part] + np.eye(parts)[part[graph]].sum(1)
-    return Router.fit(x, wanted / wanted.sum(1, keepdims=True))
+    router = Router.fit(known, wanted / wanted.sum(1, keepdims=True))
+    if held.sum() >= 10:
+        stored = router.ranked(x)[0][:, 0]
+        order, before = router.ranked(x[held])
+        place = np.argsort(order, axis=1)
+        neighbours = neighbour_graph(x)[held]
+        needed = np.take_along_axis(before, np.take_along_axis(place, stored[neighbours], 1), 1)
+        router.mass = float(np.quantile(needed, recall, method="higher"))
+    return router
 
 
 def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """vec_id and v (doubles) of the vectors that take part.
 
     Left out are rows without an id, and vectors that are null, empty, all zero or hold a null or
-    non-finite component. Of the others, only those of the most frequent length can be compared.
+    non-finite component.
     """
     v = F.transform(F.col(embedding), lambda c: c.cast("double"))
     finite = F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), v.alias("v")).filter(
+    return vectors.select(F.col(vec_id).cast("long").alias("vec_id"), v.alias("v")).filter(
         F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("v", lambda c: c != 0)
     )
-    size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.filter(F.size("v") == (size["n"] if size else -1))
 
 
 def nearest(
@@ -140,8 +173,7 @@ def nearest(
     k: int = 10,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
-    parts: int = PARTS,
-    probes: int = PROBES,
+    recall: float = RECALL,
     sample: int = SAMPLE,
 ) -> DataFrame:
     """The ``k`` nearest found of ``vectors`` to each query, by Euclidean distance.
@@ -149,21 +181,29 @@ def nearest(
     Both tables have an id and an array of numbers; vectors that ``usable`` rejects take no part.
     A query isn't its own neighbour: the row of the same id is passed over. Returns query_id, rank
     from 1, vec_id and score (the distance, in double precision), nearest first, ties by smaller
-    id. With fewer than two usable vectors the result is empty.
+    id. Only vectors of one length have a distance. The most frequent length is indexed; for any
+    other, all its vectors are one part. ``recall`` is the share of neighbours to find, as measured
+    on a sample. Without two usable vectors of one length the result is empty.
     """
     rows = scratch.save(usable(vectors, vec_id, embedding), "vectors")
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
-    spark = rows.sparkSession
-    schema = "query_id long, rank int, vec_id long, score double"
-    if len(chosen) < 2:
-        return spark.createDataFrame([], schema)
-    router = fit_router(np.stack(chosen["v"]), parts)
-    asked = usable(queries, vec_id, embedding).filter(F.size("v") == len(chosen["v"][0]))
+    size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    if size is None or size["count"] < 2:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width = size["n"]
+    chosen = rows.filter(F.size("v") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
+    router = fit_router(np.stack(chosen["v"]), int(np.clip(size["count"] // PART_ROWS, *PARTS)), recall)
+    asked = usable(queries, vec_id, embedding)
 
     @F.pandas_udf("array<int>")
     def likeliest(v: pd.Series) -> pd.Series:
-        p = router.probabilities(np.stack(v)) if len(v) else np.empty((0, 1))
-        return pd.Series(list(np.argsort(-p, axis=1, kind="stable")[:, :probes].astype(np.int32)))
+        lengths = v.map(len).to_numpy()
+        # Negative numbers are the parts of other lengths.
+        found = [[-n] for n in lengths.tolist()]
+        known = np.flatnonzero(lengths == width)
+        if len(known):
+            for i, parts in zip(known, router.searched(np.stack(v.iloc[known]))):
+                found[i] = parts
+        return pd.Series(found)
 
     # Equal vectors are one candidate. Only the k + 1 smallest ids of a group can be among any
     # query's k nearest; they are found in bounded lists first, so that a group may have any size.
@@ -177,21 +217,17 @@ def nearest(
     probing = scratch.save(asked.withColumn("part", F.explode(likeliest("v"))), "queries")
 
     # Blocks of bounded size on both sides: a part's candidates meet all of its queries.
-    def blocks(df: DataFrame) -> dict[int, int]:
-        return {r["part"]: -(-r["count"] // BLOCK) for r in df.groupBy("part").count().collect()}
-
-    of_stored, of_queries = blocks(stored), blocks(probing)
-
-    def dealt(df: DataFrame, own: dict[int, int], other: dict[int, int], key: str, mine: str, theirs: str) -> DataFrame:
-        def number(counts: dict[int, int]):
-            return F.coalesce(F.get(F.array(*(F.lit(counts.get(i, 1)) for i in range(parts))), "part"), F.lit(1))
+    blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+    numbers = blocks(stored, "c_blocks").join(blocks(probing, "q_blocks"), "part")
+    numbers = small_side(scratch.save(numbers, "blocks"))
 
-        return df.withColumn(mine, F.pmod(F.xxhash64(key), number(own)).cast("int")).withColumn(
-            theirs, F.explode(F.sequence(F.lit(0), number(other) - 1))
-        )
+    def dealt(df: DataFrame, key: str, mine: str, theirs: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(key), f"{mine}_blocks").cast("int").alias(mine)
+        other = F.explode(F.sequence(F.lit(0), F.col(f"{theirs}_blocks") - 1)).alias(theirs)
+        return df.join(numbers, "part").select(*df.columns, own, other)
 
-    left = dealt(probing, of_queries, of_stored, "vec_id", "q", "c").groupBy("part", "q", "c")
-    right = dealt(stored, of_stored, of_queries, "v", "c", "q").groupBy("part", "q", "c")
+    left = dealt(probing, "vec_id", "q", "c").groupBy("part", "q", "c")
+    right = dealt(stored, "v", "c", "q").groupBy("part", "q", "c")
 
     def rank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -300,6 +300,22 @@ def test_nearest_recall_and_odd_vectors(spark):
     assert got[got.query_id == 100].vec_id.tolist() == list(range(101, 111))
 
 
+def test_nearest_recall_without_clusters_and_vectors_of_other_lengths(spark):
+    x = np.random.default_rng(2).normal(size=(1500, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, [1.0, 0.0]), (2001, [4.0, 4.0]), (2002, [1.0, 1.0]), (2003, [1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df, Scratch(spark)).toPandas().sort_values(["query_id", "rank"])
+    found = got.groupby("query_id").vec_id.apply(list)
+    hits = 0
+    for q in range(1500):
+        d = ((x - x[q]) ** 2).sum(1)
+        d[q] = np.inf
+        hits += len(set(np.argsort(d)[:10]) & set(found[q]))
+    assert hits >= 0.9 * 15_000
+    assert found[2000] == [2002, 2001] and found[2001] == [2002, 2000] and 2003 not in found
+    assert got[got.query_id == 2001].score.tolist() == [np.sqrt(18), 5.0]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, []).selectExpr("*", "'a' as source")
     for result in (
