@@ -35,10 +35,12 @@ def components(links: DataFrame, scratch) -> DataFrame:
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = scratch.save(large, "large")
+        scratch.drop(edges)
         # Small star: u and its smaller neighbours point to the smallest of them.
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         edges = scratch.save(small.unionByName(least.withColumnRenamed("m", "v")).distinct(), "edges")
+        scratch.drop(large)
     leaves = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return leaves.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
@@ -48,7 +50,9 @@ def _open_keys(keys: DataFrame, groups: DataFrame, scratch) -> DataFrame:
     named = keys.join(small_side(groups), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = scratch.save(mixed.filter("low < high").select("key"), "mixed")
-    return scratch.save(named.join(small_side(mixed), "key"), "open")
+    still_open = scratch.save(named.join(small_side(mixed), "key"), "open")
+    scratch.drop(mixed)
+    return still_open
 
 
 def linked_groups(

@@ -1,86 +1,174 @@
 """Removal of lines that nearly repeat another line of the corpus.
 
 MinHash signatures of character shingles propose pairs of lines, their exact similarity decides,
-and one line of each connected group stays. Everything is built from Spark's own functions.
+and one line of each connected group stays. Shingles are hashed with numpy inside Spark's tasks;
+joins, comparisons and groups are Spark's own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import linked_groups
+from .hashing import FACTORS, mix
 from .scratch import small_side
 
 SIMILARITY = 0.75
 # A shingle is this many characters, from any character on.
 SHINGLE_CHARS = 10
-# Shorter lines (list marks, headings) stay.
-MIN_CHARS = 10
-# The hashes fall into 2^BIN_BITS bins; two bins make a band.
-BIN_BITS = 4
-# Up to this many shingles, many bins are empty.
-FEW = 32
+# The smallest hash of each of so many bins is the signature; two neighbouring bins make a band.
+BINS = 16
 # Words of 64 bits that tell most unlike sets of shingles apart.
 PARITY_WORDS = 4
+# Characters whose shingles are hashed at once; a longer line is hashed alone.
+BLOCK_CHARS = 1_000_000
+WHITE_SPACE = " \t\r\f\v"
+EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def line_shingles(line: Column) -> Column:
-    """Distinct hashes of a line's shingles, ascending.
+def line_forms(text: str | None, min_chars: int = SHINGLE_CHARS) -> list[tuple[int, str]]:
+    """Place and form of each line of at least ``min_chars`` characters.
 
-    Shingles begin at every character, so text without spaces is compared to its end too. White space
-    around the line does not count, and a line shorter than a shingle is one itself.
+    The form is in lower case and has no white space around it.
     """
-    inner = F.trim(F.lower(line), F.lit(" \t\r\f\v"))
-    pattern = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|\A.{{1,{SHINGLE_CHARS - 1}}}\z))"
-    found = F.regexp_extract_all(inner, F.lit(pattern), F.lit(1))
-    # Unlike array_sort, sort_array runs without a comparison function of its own.
-    return F.sort_array(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
+    forms = ((at, line.strip(WHITE_SPACE).lower()) for at, line in enumerate((text or "").split("\n")))
+    return [(at, form) for at, form in forms if len(form) >= max(min_chars, SHINGLE_CHARS)]
 
 
-def _bin(x: Column) -> Column:
-    return F.shiftright(x, 64 - BIN_BITS)
+def _windows(codes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` codes from each place on, put together from those of half the length."""
+    if n == 1:
+        return codes
+    half = n // 2
+    h = _windows(codes, half)
+    h = h[:-half] * np.uint64(pow(int(FACTORS[0]), half, 1 << 64)) + h[half:]
+    return h[:-1] * FACTORS[0] + codes[n - 1 :] if n % 2 else h
 
 
-def _band(x: Column) -> Column:
-    return F.shiftright(x, 65 - BIN_BITS)
+def shingle_hashes(forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the form and 64-bit hash of every shingle, in the order of the text."""
+    codes = np.frombuffer("".join(forms).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    lengths = np.array([len(form) for form in forms])
+    begins = np.ones(len(codes), dtype=bool)
+    begins[(np.cumsum(lengths)[:, None] - np.arange(1, SHINGLE_CHARS)).ravel()] = False
+    hashes = mix(_windows(codes, SHINGLE_CHARS)[begins[: 1 - SHINGLE_CHARS]])
+    return np.repeat(np.arange(len(forms)), lengths - SHINGLE_CHARS + 1), hashes
 
 
-def with_band_keys(lines: DataFrame) -> DataFrame:
-    """id and key for each band of the lines (id, hashes).
+def band_keys(forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the form and key, for each different band of each form.
 
-    This is one-permutation MinHash: the hashes fall into bins by their leading bits, and the
-    smallest of each bin is one value of the signature. ``hashes`` are ascending, so that is the
-    first with these bits. Two neighbouring bins make a band, which is listed if both have a hash.
-    In a line of few shingles many bins are empty; there each value makes a band with the next one
-    that exists, and the last with the first. Lines of similarity 0.75 have a band in common with a
-    chance above 0.98, and above 0.99 from eight shingles on.
+    This is one-permutation MinHash: the hashes fall into bins by their leading bits, and the smallest
+    of each bin is one value of the signature. An empty bin, as short lines have many, borrows the
+    value of the next one. Lines of similarity 0.75 have a band in common with a chance above 0.98.
     """
-    # A column of its own, as functions over arrays would work it out again for each element.
-    minima = F.filter("hashes", lambda x, i: (i == 0) | (_bin(x) != _bin(F.get("hashes", i - 1))))
-    signed = lines.withColumn("minima", minima)
-    follower = lambda i: F.get("minima", i + 1)
-    full = F.transform("minima", lambda x, i: F.when(_band(follower(i)) == _band(x), F.xxhash64(x, follower(i))))
-    ring = F.transform("minima", lambda x, i: F.xxhash64(x, F.coalesce(follower(i), F.get("minima", F.lit(0)))))
-    keys = F.when(F.size("hashes") > FEW, full).otherwise(ring)
-    return signed.select("id", F.explode(keys).alias("key")).filter("key is not null")
-
-
-def with_parity(sets: DataFrame) -> DataFrame:
-    """The sets (id, hashes) with their size n and parity.
-
-    The parity has 64 * PARITY_WORDS bits, and each hash flips the one that it falls on.
-    A hash that two sets share flips the same bit in both, so their parities differ in no more bits
-    than the sets do in hashes.
+    owner, hashes = shingle_hashes(forms)
+    minima = np.full(len(forms) * BINS, EMPTY)
+    np.minimum.at(minima, owner * BINS + (hashes >> np.uint64(60)).astype(np.int64), hashes)
+    minima = minima.reshape(-1, BINS)
+    while (minima == EMPTY).any():
+        minima = np.where(minima == EMPTY, np.roll(minima, -1, axis=1), minima)
+    keys = np.sort(mix(minima[:, ::2] * FACTORS[1] + minima[:, 1::2]), axis=1)
+    new = np.ones(keys.shape, dtype=bool)
+    new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    return np.nonzero(new)[0], keys[new]
+
+
+def _ids(forms: list[str]) -> np.ndarray:
+    digests = (hashlib.blake2b(form.encode("utf-8", "surrogatepass"), digest_size=8).digest() for form in forms)
+    return np.frombuffer(b"".join(digests), dtype=np.int64)
+
+
+def _blocks(forms: Iterator[str]) -> Iterator[list[str]]:
+    block, size = [], 0
+    for form in forms:
+        if block and size + len(form) > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+        block.append(form)
+        size += len(form)
+    if block:
+        yield block
+
+
+def _place_rows(min_chars: int):
+    """Task that lists the lines of each document (doc_id, text)."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [line_forms(text.as_py(), min_chars) for text in batch["text"]]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(lines) for lines in found]),
+                    "at": pa.array([at for lines in found for at, _ in lines], pa.int32()),
+                    "id": _ids([form for lines in found for _, form in lines]),
+                }
+            )
+
+    return rows
+
+
+def _distinct_forms(batch: pa.RecordBatch, min_chars: int) -> dict[str, None]:
+    return dict.fromkeys(form for text in batch["text"] for _, form in line_forms(text.as_py(), min_chars))
+
+
+def _key_rows(min_chars: int):
+    """Task that lists the band keys of each different line of a batch."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for forms in _blocks(iter(_distinct_forms(batch, min_chars))):
+                owner, keys = band_keys(forms)
+                yield pa.RecordBatch.from_pydict({"id": _ids(forms)[owner], "key": keys.view(np.int64)})
+
+    return rows
+
+
+def _form_rows(min_chars: int):
+    """Task that lists the different lines of a batch."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for forms in _blocks(iter(_distinct_forms(batch, min_chars))):
+                yield pa.RecordBatch.from_pydict({"id": _ids(forms), "form": forms})
+
+    return rows
+
+
+SETS = "id long, hashes array<int>, n int, " + ", ".join(f"parity{i} long" for i in range(PARITY_WORDS))
+
+
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each line (id, form) as a set, its size n and its parity.
+
+    Half of each hash tells the shingles of two lines apart. The parity has 64 * PARITY_WORDS bits, and
+    each hash flips the one that it falls on. A hash that two sets share flips the same bit in both, so
+    their parities differ in no more bits than the sets do in hashes.
     """
-    flipped = (
-        "aggregate(filter(hashes, x -> pmod(shiftright(x, 6), {n}) = {i}), 0L,"
-        " (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))"
-    )
-    words = [F.expr(flipped.format(n=PARITY_WORDS, i=i)).alias(f"parity{i}") for i in range(PARITY_WORDS)]
-    # Half of each hash tells the shingles of two lines apart, and takes half the room.
-    halves = F.transform("hashes", lambda x: F.shiftright(x, 32).cast("int")).alias("hashes")
-    return sets.select("id", halves, F.size("hashes").alias("n"), *words)
+    for batch in batches:
+        start = 0
+        for forms in _blocks(form.as_py() for form in batch["form"]):
+            owner, hashes = shingle_hashes(forms)
+            both = np.unique((owner.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+            owner, half = (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
+            parity = np.zeros(len(forms) * PARITY_WORDS, dtype=np.uint64)
+            np.bitwise_xor.at(parity, owner * PARITY_WORDS + (half >> 6) % PARITY_WORDS, np.uint64(1) << (half & 63).astype(np.uint64))
+            sizes = np.bincount(owner, minlength=len(forms)).astype(np.int32)
+            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            columns = {
+                "id": batch["id"].slice(start, len(forms)),
+                "hashes": pa.ListArray.from_arrays(ends, half.view(np.int32)),
+                "n": sizes,
+            }
+            words = parity.view(np.int64).reshape(-1, PARITY_WORDS)
+            yield pa.RecordBatch.from_pydict(columns | {f"parity{i}": words[:, i].copy() for i in range(PARITY_WORDS)})
+            start += len(forms)
 
 
 def similar(similarity: float) -> Column:
@@ -108,7 +196,7 @@ def drop_similar_lines(
     doc_id: str = "doc_id",
     text: str = "text",
     similarity: float = SIMILARITY,
-    min_chars: int = MIN_CHARS,
+    min_chars: int = SHINGLE_CHARS,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """doc_id, text without repeated lines, n_lines and n_removed of every document.
@@ -117,29 +205,27 @@ def drop_similar_lines(
 
     Lines of at least ``min_chars`` characters are linked if their character shingles are similar;
     of each connected group, the first line of the document with the smallest id stays. Lines end
-    at a line feed. A pair of similarity 0.75 is found with a chance above 0.98.
+    at a line feed; letter case and white space around them do not count, and lines shorter than a
+    shingle (list marks, headings) always stay. A pair of similarity 0.75 is found with a chance above 0.98.
 
     A null text stays null and has no lines. Rows that repeat an id are one document: the same lines
     of each go. A row without an id keeps all its lines. An empty table gives an empty result.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.struct(*keep).alias("kept"))
-    lines = (
-        rows.filter(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .filter(F.length(F.trim("line")) >= min_chars)
-        .withColumn("id", F.xxhash64("line"))
-    )
+    named = rows.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
     # Equal lines are one node, so that copies never meet as pairs.
-    places = lines.select("doc_id", "at", "id")
-    shingled = lambda some: some.select("id", line_shingles(F.col("line")).alias("hashes"))
-    listed = scratch.save(with_band_keys(shingled(lines)), "bands")
-    several = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    several = scratch.save(several.select("key"), "several")
-    keys = scratch.save(listed.join(small_side(several), "key").select("key", "id").distinct(), "keys")
+    places = named.mapInArrow(_place_rows(min_chars), "doc_id long, at int, id long")
+    listed = named.select("text").mapInArrow(_key_rows(min_chars), "id long, key long")
+    at_key = Window.partitionBy("key").orderBy("id")
+    beside = listed.withColumn("before", F.lag("id").over(at_key)).withColumn("after", F.lead("id").over(at_key))
+    # Of keys with several ids, each id has a row beside another id.
+    keys = scratch.save(beside.filter("before <> id or after <> id").select("key", "id").distinct(), "keys")
 
     wanted = scratch.save(keys.select("id").distinct(), "wanted")
-    texts = lines.select("id", "line").join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
-    sets = scratch.save(with_parity(shingled(texts)), "sets")
+    forms = named.select("text").mapInArrow(_form_rows(min_chars), "id long, form string")
+    forms = forms.join(small_side(wanted), "id", "left_semi").dropDuplicates(["id"])
+    sets = scratch.save(forms.mapInArrow(_set_rows, SETS), "sets")
+    scratch.drop(wanted)
 
     def verify(pairs: DataFrame) -> DataFrame:
         for side in "b", "a":
@@ -155,24 +241,26 @@ def drop_similar_lines(
         return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
     groups = linked_groups(keys, verify, scratch, across=across)
-    placed = scratch.save(
-        places.join(small_side(scratch.save(groups, "groups")), "id", "left").select(
-            "doc_id", "at", F.coalesce("component", "id").alias("line_group")
-        ),
-        "places",
-    )
+    groups = scratch.save(groups, "groups")
+    scratch.drop(keys, sets)
+    placed = places.join(small_side(groups), "id", "left")
+    placed = scratch.save(placed.select("doc_id", "at", F.coalesce("component", "id").alias("line_group")), "places")
+    scratch.drop(groups)
     first = placed.groupBy("line_group").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count(F.lit(1)).alias("n")
     )
-    repeated = placed.join(scratch.save(first.filter("n > 1"), "repeated"), "line_group")
+    first = scratch.save(first.filter("n > 1"), "repeated")
+    repeated = placed.join(first, "line_group")
     # In the group's first document, the first of its lines stays.
     kept_at = repeated.filter("doc_id = first_doc").groupBy("line_group").agg(F.min("at").alias("kept_at"))
     gone = repeated.join(kept_at, "line_group").filter("doc_id <> first_doc or at <> kept_at")
     gone = scratch.save(gone.groupBy("doc_id").agg(F.collect_set("at").alias("gone")), "gone")
+    scratch.drop(placed, first)
 
     all_lines = F.split("text", "\n")
     stays = F.filter(all_lines, lambda line, at: ~F.array_contains("gone", at))
-    result = rows.join(small_side(gone), "doc_id", "left")
+    n_gone = gone.agg(F.sum(F.size("gone") + 1)).first()[0] or 0
+    result = rows.join(small_side(gone, n_gone), "doc_id", "left")
     return result.select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text"),
