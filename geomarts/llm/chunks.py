@@ -1,8 +1,9 @@
 """Removal of repeated passages by content-defined chunks.
 
-Chunks are chosen by hashes of their bytes alone, so equal passages have equal chunks wherever they
-stand. Equal chunks are where a match begins: it is extended byte by byte to both sides, as far as the
-text equals that around the chunk's first occurrence, which stays.
+A chunk ends where a gear hash, which rolls over the last bytes, is largest among its neighbours. So its
+ends depend on the text around them alone: after an insertion the chunks are soon the same again. Chunks
+with one digest are copies, and the first stays. A run of copies is then extended byte by byte to both
+sides, as far as the text equals that around the first occurrence.
 """
 
 from __future__ import annotations
@@ -20,117 +21,158 @@ from .scratch import small_side
 
 # Shortest passage that is removed, in bytes: shorter ones are set phrases.
 MIN_RUN = 120
-# Bytes of a chunk, a power of two.
-CHUNK = 64
-# Of so many chunks that start at successive bytes, one at least is chosen: every passage of MIN_RUN
-# bytes has one, and a match ends less than this many bytes from its outermost chunks.
-WINDOW = MIN_RUN - CHUNK + 1
+# Bytes that the gear hash looks back on, a power of two.
+REACH = 32
+# A chunk ends where the hash is the largest of so many bytes to each side; chunks have three times as many.
+APART = 16
+# Bytes by which a run of equal chunks may be extended to each side.
+BESIDE = 256
 
-# One random number per byte value and an odd factor, from a fixed seed: all tasks and runs must agree.
-_RANDOM = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 257, dtype=np.uint64)
-BYTES, FACTOR = _RANDOM[:256], int(_RANDOM[256]) | 1
-# Stands for what lies beyond the ends of a text; UTF-8 has no such byte.
-BEYOND = b"\xff"
+# One random number per byte value, from a fixed seed: all tasks and runs must agree.
+GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
-def chunk_hashes(data: bytes) -> np.ndarray:
-    """Hash of the CHUNK bytes from each byte on, as long as there are so many.
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """Rolling hash at each byte: the sum of GEAR[byte] << age over the last REACH bytes.
 
-    The hash of 2n bytes is that of the first n times FACTOR ** n, plus that of the other n.
+    The sum over 2n bytes is the sum over n bytes, plus that of the n bytes before shifted by n.
     """
-    if len(data) < CHUNK:
-        return np.empty(0, dtype=np.uint64)
-    h = BYTES[np.frombuffer(data, dtype=np.uint8)]
+    h = GEAR[data]
     n = 1
-    while n < CHUNK:
-        h = h[:-n] * np.uint64(pow(FACTOR, n, 1 << 64)) + h[n:]
+    while n < REACH:
+        h[n:] = h[n:] + (h[:-n] << np.uint64(n))
         n *= 2
     return h
 
 
-def choose_chunks(hashes: np.ndarray) -> np.ndarray:
-    """Starts of the chosen chunks, ascending: of each WINDOW successive ones, that of the smallest hash."""
-    if len(hashes) < WINDOW:
-        return np.empty(0, dtype=np.int64)
-    # Of equal hashes, the first counts.
-    low = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
-    n = 1
-    while n < WINDOW:
-        step = min(n, WINDOW - n)
-        low = np.minimum(low[:-step], low[step:])
-        n += step
-    starts = np.unique(low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    # Text that repeats itself every few bytes has equal chunks in a row; some of them are enough.
-    chosen = hashes[starts]
-    new = np.append(True, chosen[1:] != chosen[:-1])
-    step = (starts - starts[new][np.cumsum(new) - 1]) // (WINDOW // 2)
-    return starts[new | np.append(new[1:], True) | np.append(True, step[1:] != step[:-1])]
+def chunk_ends(data: bytes) -> np.ndarray:
+    """Ends of the chunks of ``data``, ascending; the last is its length."""
+    if len(data) <= 2 * APART:
+        return np.array([len(data)] if data else [], dtype=np.int64)
+    hashes = gear_hashes(np.frombuffer(data, dtype=np.uint8))
+    largest, n = hashes, 1
+    while n < APART:
+        largest = np.maximum(largest[:-n], largest[n:])
+        n *= 2
+    middle = hashes[APART:-APART]
+    marks = np.flatnonzero((middle >= largest[: len(middle)]) & (middle >= largest[APART + 1 :])) + APART + 1
+    if (np.diff(marks) < APART).any():
+        # Text that repeats itself every few bytes has equal hashes; there a chunk holds several repeats.
+        chosen = [0]
+        while chosen[-1] < len(marks):
+            chosen.append(int(np.searchsorted(marks, marks[chosen[-1]] + APART)))
+        marks = marks[chosen[:-1]]
+    return np.append(marks, len(data))
 
 
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def digest(chunk: bytes) -> int:
+    """64 bits of a strong digest; a passage is removed for several of them in a row."""
+    return int.from_bytes(hashlib.blake2b(chunk, digest_size=8).digest(), "little", signed=True)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chosen chunks of each text; ``again`` marks one that the same text had before."""
-    names = ["doc_id", "start", "digest", "again"]
+    """Chunks of each text; ``again`` marks one that the same text had before."""
     for batch in batches:
-        parts = [[np.empty(0, dtype=t)] for t in (np.int64, np.int32, np.int64, np.bool_)]
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            hashes = chunk_hashes(_bytes(text))
-            starts = choose_chunks(hashes)
-            digests = hashes[starts].view(np.int64)
-            again = np.ones(len(starts), dtype=np.bool_)
-            again[np.unique(digests, return_index=True)[1]] = False
-            for part, values in zip(parts, (np.full(len(starts), doc_id), starts.astype(np.int32), digests, again)):
-                part.append(values)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in parts], names)
+        counts, starts, sizes, digests, again = [], [], [], [], []
+        for text in batch["text"]:
+            data, start, seen = _bytes(text.as_py()), 0, set()
+            ends = chunk_ends(data).tolist()
+            for end in ends:
+                d = digest(data[start:end])
+                starts.append(start)
+                sizes.append(end - start)
+                digests.append(d)
+                again.append(d in seen)
+                seen.add(d)
+                start = end
+            counts.append(len(ends))
+        columns = {
+            "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
+            "start": pa.array(starts, pa.int32()),
+            "size": pa.array(sizes, pa.int32()),
+            "digest": pa.array(digests, pa.int64()),
+            "again": pa.array(again, pa.bool_()),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _runs(spans: list[dict]) -> list[list[dict]]:
+    """Chunks that follow each other without a gap."""
+    runs: list[list[dict]] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if runs and runs[-1][-1]["start"] + runs[-1][-1]["size"] == span["start"]:
+            runs[-1].append(span)
+        else:
+            runs.append([span])
+    return runs
+
+
+ENDS = pa.list_(pa.struct([("start", pa.int32()), ("digest", pa.int64())]))
+
+
+@F.arrow_udf(from_arrow_schema(pa.schema([("ends", ENDS)]))["ends"].dataType)
+def _run_ends(spans: pa.Array) -> pa.Array:
+    """First and last chunk of each run."""
+    out = []
+    for found in spans.to_pylist():
+        ends = {s["start"]: s["digest"] for run in _runs(found) for s in (run[0], run[-1])}
+        out.append([{"start": start, "digest": d} for start, d in ends.items()])
+    return pa.array(out, ENDS)
 
 
-AROUND = pa.list_(pa.struct([("digest", pa.int64()), ("first_start", pa.int32()), ("around", pa.binary())]))
+AROUND = pa.list_(
+    pa.struct([("digest", pa.int64()), ("first_end", pa.int32()), ("before", pa.binary()), ("after", pa.binary())])
+)
 
 
 @F.arrow_udf(from_arrow_schema(pa.schema([("around", AROUND)]))["around"].dataType)
 def _around(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """Each wanted chunk with the WINDOW bytes before and after it."""
+    """Each wanted chunk with the BESIDE bytes before and after it."""
     out = []
-    for text, chunks in zip(texts, wanted):
-        data = _bytes(text.as_py())
-        hashes = chunk_hashes(data).view(np.int64)
-        padded = BEYOND * WINDOW + data + BEYOND * WINDOW
-        # Rows that repeat an id may have other texts.
-        found = [(c["digest"], c["start"]) for c in chunks.as_py() if c["start"] < len(hashes) and hashes[c["start"]] == c["digest"]]
-        out.append([{"digest": d, "first_start": s, "around": padded[s : s + CHUNK + 2 * WINDOW]} for d, s in found])
+    for text, chunks in zip(texts, wanted.to_pylist()):
+        data, found = _bytes(text.as_py()), []
+        for c in chunks:
+            start, end = c["start"], c["start"] + c["size"]
+            # Rows that repeat an id may have other texts.
+            if digest(data[start:end]) == c["digest"]:
+                before, after = data[max(0, start - BESIDE) : start], data[end : end + BESIDE]
+                found.append({"digest": c["digest"], "first_end": end, "before": before, "after": after})
+        out.append(found)
     return pa.array(out, AROUND)
 
 
-def repeated_runs(data: bytes, spans: list[dict]) -> list[list[int]]:
-    """Start and end of each stretch of ``data`` that equals text around first occurrences, ascending.
+def _common_start(one: bytes, two: bytes) -> int:
+    """Number of equal bytes at the beginning of both."""
+    n = min(len(one), len(two))
+    if one[:n] == two[:n]:
+        return n
+    return next(i for i in range(n) if one[i] != two[i])
 
-    ``spans`` has the start of each repeated chunk, the text around its first occurrence, and where that
-    starts if it is in ``data`` itself, else null.
+
+def repeated_runs(data: bytes, spans: list[dict], edges: list[dict]) -> list[list[int]]:
+    """Start and end of each stretch of ``data`` that repeats earlier text, ascending.
+
+    ``spans`` are the repeated chunks. ``edges`` has, for the outer ones of each run, the text around
+    the first occurrence, and where that ends if it is in ``data`` itself, else null.
     """
-    spans = sorted((s for s in spans if data[s["start"] : s["start"] + CHUNK] == s["around"][WINDOW:-WINDOW]), key=lambda s: s["start"])
+    beside = {e["start"]: e for e in edges}
+    spans = [s for s in spans if digest(data[s["start"] : s["start"] + s["size"]]) == s["digest"]]
     runs: list[list[int]] = []
-    for i, span in enumerate(spans):
-        start, around = span["start"], span["around"]
-        end = start + CHUNK
-        if not runs or runs[-1][1] < start:
-            n = 0
-            while n < min(WINDOW, start) and data[start - n - 1] == around[WINDOW - n - 1]:
-                n += 1
-            start -= n
-        if i + 1 == len(spans) or spans[i + 1]["start"] > end:
-            n = 0
-            while n < min(WINDOW, len(data) - end) and data[end + n] == around[WINDOW + CHUNK + n]:
-                n += 1
-            end += n
-        if span["own_start"] is not None:
-            # The first occurrence stays, also if this one overlaps it.
-            start = max(start, span["own_start"] + CHUNK)
+    for run in _runs(spans):
+        start, end = run[0]["start"], run[-1]["start"] + run[-1]["size"]
+        if edge := beside.get(start):
+            # The first occurrence stays, also if it stands just before.
+            least = max(start - BESIDE, edge["own_end"] or 0, 0)
+            start -= _common_start(data[least:start][::-1], edge["before"][::-1])
+        if edge := beside.get(run[-1]["start"]):
+            end += _common_start(data[end : end + BESIDE], edge["after"])
         if runs and runs[-1][1] >= start:
             runs[-1][1] = max(runs[-1][1], end)
-        elif start < end:
+        else:
             runs.append([start, end])
     return runs
 
@@ -141,12 +183,12 @@ CUT = pa.schema(
 
 
 @F.arrow_udf(from_arrow_schema(CUT))
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, spans: pa.Array, edges: pa.Array) -> pa.Array:
     """Texts without the repeated runs of at least MIN_RUN bytes; a run never parts a character."""
     out = []
-    for text, found in zip(texts, spans):
+    for text, found, beside in zip(texts, spans, edges):
         data = _bytes(text.as_py())
-        runs = repeated_runs(data, found.as_py() or [])
+        runs = repeated_runs(data, found.as_py() or [], beside.as_py() or [])
         kept, last, removed, n = [], 0, 0, 0
         for start, end in runs:
             if end - start < MIN_RUN:
@@ -174,36 +216,41 @@ def remove_repeats(docs: DataFrame, scratch, doc_id: str = "doc_id", text: str =
     """Every document without the passages that an earlier one has.
 
     Returns doc_id, text (what is left), n_bytes, n_removed, n_spans (runs removed) and kept_sha256
-    (of what is left). Each passage of at least MIN_RUN bytes is compared with the first occurrence of
-    its chunks, in the document with the smallest id; that one stays. Shorter repeats stay too.
+    (of what is left). Of equal chunks, the first of the document with the smallest id stays. Repeats
+    shorter than MIN_RUN bytes stay too.
 
     A null text is empty. Rows that repeat an id are one document told twice: the chunks of each
     stay or go alike. A row without an id is never the first, and keeps its text. An empty table
     gives an empty result.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = scratch.save(
-        rows.filter(F.col("doc_id").isNotNull()).mapInArrow(
-            _chunks, "doc_id long, start int, digest long, again boolean"
-        ),
-        "chunks",
-    )
+    known = rows.filter(F.col("doc_id").isNotNull())
+    found = known.mapInArrow(_chunks, "doc_id long, start int, size int, digest long, again boolean")
+    found = scratch.save(found, "chunks")
     # Copies are combined before the shuffle, so a chunk that all documents share is no burden.
     several = found.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.bool_or("again").alias("twice")
     )
     several = scratch.save(several.filter("first < last or twice").select("digest", "first"), "several")
     shared = scratch.save(found.join(small_side(several), "digest"), "shared")
-
-    firsts = shared.filter("doc_id = first and not again").groupBy("digest", "doc_id").agg(F.min("start").alias("start"))
-    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))
-    around = rows.join(wanted, "doc_id").select(F.explode(_around("text", "wanted")).alias("at")).select("at.*")
-    around = scratch.save(around.dropDuplicates(["digest"]), "around")
-
-    own_start = F.when(F.col("doc_id") == F.col("first"), F.col("first_start")).alias("own_start")
-    repeated = shared.filter("again or doc_id > first").join(around, "digest")
-    # A document's spans are a few times its own length.
-    spans = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", own_start, "around")).alias("spans"))
-    return (
-        rows.join(spans, "doc_id", "left").withColumn("cut", _cut("text", "spans")).select("doc_id", "cut.*")
+    scratch.drop(found, several)
+
+    # A document's spans are at most its own length.
+    repeated = shared.filter("again or doc_id > first")
+    spans = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "digest")).alias("spans"))
+    spans = scratch.save(spans, "spans")
+    ends = scratch.save(spans.select("doc_id", F.explode(_run_ends("spans")).alias("end")).select("doc_id", "end.*"), "ends")
+
+    firsts = shared.filter("doc_id = first and not again").join(ends.select("digest").distinct(), "digest", "left_semi")
+    firsts = firsts.groupBy("digest", "doc_id", "size").agg(F.min("start").alias("start"))
+    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "size")).alias("wanted"))
+    around = known.join(wanted, "doc_id").select("doc_id", F.explode(_around("text", "wanted")).alias("at"))
+    around = scratch.save(around.select(F.col("doc_id").alias("first"), "at.*").dropDuplicates(["digest"]), "around")
+    scratch.drop(shared)
+
+    own_end = F.when(F.col("doc_id") == F.col("first"), F.col("first_end")).alias("own_end")
+    edges = ends.join(around, "digest").groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", own_end, "before", "after")).alias("edges")
     )
+    cut = _cut("text", "spans", "edges").alias("cut")
+    return rows.join(spans, "doc_id", "left").join(edges, "doc_id", "left").select("doc_id", cut).select("doc_id", "cut.*")

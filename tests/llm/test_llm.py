@@ -162,7 +162,7 @@ def test_every_copied_passage_of_fifty_words_is_cut_whole(spark):
     rows += [(2000, "a" * 900), (2001, f"{passages[0][::-1]} - {passages[0][::-1]}")]
     got = {r.doc_id: r for r in chunks.remove_repeats(frame(spark, rows, True), Scratch(spark)).collect()}
     assert all(got[i].n_removed == 0 and got[1000 + i].text == rows[150 + i][1].replace(p, "") for i, p in enumerate(passages))
-    assert chunks.CHUNK <= len(got[2000].text) < 2 * chunks.MIN_RUN and got[2001].text == f"{passages[0][::-1]} - "
+    assert chunks.REACH <= len(got[2000].text) < 2 * chunks.MIN_RUN and got[2001].text == f"{passages[0][::-1]} - "
 
 
 def test_components_of_chains_stars_and_rings(spark):
