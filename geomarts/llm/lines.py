@@ -25,7 +25,7 @@ SHINGLE_CHARS = 10
 # The smallest hash of each of so many bins is the signature; two neighbouring bins make a band.
 BINS = 16
 # Words of 64 bits that tell most unlike sets of shingles apart.
-PARITY_WORDS = 4
+PARITY_WORDS = 16
 # Characters whose shingles are hashed at once; a longer line is hashed alone.
 BLOCK_CHARS = 1_000_000
 WHITE_SPACE = " \t\r\f\v"
@@ -171,20 +171,21 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start += len(forms)
 
 
-def similar(similarity: float) -> Column:
-    """Whether the sets of two sides, _a and _b, have at least this Jaccard similarity.
-
-    Their sizes and parities rule out most pairs that are not similar before the hashes are compared.
-    """
+def comparable(similarity: float) -> Column:
+    """Whether sizes and parities of the sets of two sides, _a and _b, leave this Jaccard similarity possible."""
     n_a, n_b = F.col("n_a"), F.col("n_b")
     differing = sum(F.bit_count(F.col(f"parity{i}_a").bitwiseXOR(F.col(f"parity{i}_b"))) for i in range(PARITY_WORDS))
-    return (
-        (F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b))
-        & ((1 + similarity) * differing <= (1 - similarity) * (n_a + n_b))
-        & ((1 + similarity) * F.size(F.array_intersect("hashes_a", "hashes_b")) >= similarity * (n_a + n_b))
+    return (F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b)) & (
+        (1 + similarity) * differing <= (1 - similarity) * (n_a + n_b)
     )
 
 
+def similar(similarity: float) -> Column:
+    """Whether the sets of two sides, _a and _b, have at least this Jaccard similarity."""
+    common = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    return (1 + similarity) * common >= similarity * (F.col("n_a") + F.col("n_b"))
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     """``rows`` with all columns but the key named for one side of a pair."""
     return rows.withColumnsRenamed({c: f"{c}_{side}" for c in rows.columns if c != "key"})
@@ -227,18 +228,25 @@ def drop_similar_lines(
     sets = scratch.save(forms.mapInArrow(_set_rows, SETS), "sets")
     scratch.drop(wanted)
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def with_sides(pairs: DataFrame, some: DataFrame) -> DataFrame:
         for side in "b", "a":
-            pairs = pairs.join(_side(sets, side).withColumnRenamed(f"id_{side}", side), side)
-        return pairs.filter(similar(similarity)).select("a", "b")
+            pairs = pairs.join(_side(some, side).withColumnRenamed(f"id_{side}", side), side)
+        return pairs
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        # The shingles take most room, so only pairs that may be similar fetch them.
+        near = with_sides(pairs, sets.drop("hashes")).filter(comparable(similarity)).select("a", "b")
+        return with_sides(near, sets.select("id", "hashes", "n")).filter(similar(similarity)).select("a", "b")
 
     def across(open_keys: DataFrame) -> DataFrame:
-        # The shingles travel with the keys, so that the join drops unlike pairs itself.
-        rows = scratch.save(open_keys.join(sets, "id"), "apart")
+        # Sizes and parities travel with the keys, so that the join drops most unlike pairs itself; the
+        # shingles, which take far more room, are only fetched for the others.
+        rows = scratch.save(open_keys.join(sets.drop("hashes"), "id"), "apart")
         apart = F.expr("key = key_b and id_a < id_b and component_a <> component_b")
         other = _side(rows, "b").withColumnRenamed("key", "key_b")
-        met = _side(rows, "a").join(other, apart & similar(similarity))
-        return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+        met = _side(rows, "a").join(other, apart & comparable(similarity))
+        met = scratch.save(met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "met")
+        return verify(met)
 
     groups = linked_groups(keys, verify, scratch, across=across)
     groups = scratch.save(groups, "groups")
