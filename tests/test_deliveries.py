@@ -1,5 +1,6 @@
 """Delivered-file decoding, current deliveries and loads."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,11 @@ def test_json_lines_round_trip(spark, small_dir, scratch):
     json_lines.write_json_lines(raw, scratch + "/jsonl", 8)
     back = json_lines.read_json_lines(spark, scratch + "/jsonl", strict=True)
     assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0
+
+
+def test_a_batch_is_decoded_in_blocks(monkeypatch):
+    monkeypatch.setattr(dv, "BLOCK_CHARS", 100)
+    payloads = ['[{"name": "%d"}]' % i for i in range(50)] + [None, "no JSON"]
+    blocks = list(dv.decoded_blocks(iter([pd.Series(payloads[:30]), pd.Series(payloads[30:])])))
+    assert max(len(block) for block in blocks) <= 8
+    assert [tuple(row) for block in blocks for row in block.itertuples(index=False)] == [dv.decode_payload(p) for p in payloads]
