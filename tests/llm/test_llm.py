@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -356,3 +357,20 @@ def test_families_of_near_lines_end_in_one_group_each(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = {r.doc_id for r in lines.drop_similar_lines(docs, Scratch(spark)).filter("n_removed = 0").collect()}
     assert kept == set(group)
+
+
+def test_common_shingles_equal_sets_of_substrings(monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_CHARS", 100)
+    forms = ["the quick brown fox jumps", "the quick brown cat jumps", "aaaaaaaaaaaaaaaaaaaa", "a line without the others' parts", "caf\u00e9 \U0001f600 au lait, caf\u00e9 \U0001f600 au lait"]
+    shingles = lambda form: {form[i : i + lines.SHINGLE_CHARS] for i in range(len(form) - lines.SHINGLE_CHARS + 1)}
+    pairs = [(a, b) for a in forms for b in forms]
+    got = lines.common_shingles.func(*(pa.array(side) for side in zip(*pairs)))
+    assert got.to_pylist() == [len(shingles(a) & shingles(b)) for a, b in pairs]
+    assert lines.common_shingles.func(pa.array([], pa.string()), pa.array([], pa.string())).to_pylist() == []
+
+
+def test_stored_lines_take_less_room_than_their_shingles():
+    """Sets are compared from the text, not from a stored hash of each shingle."""
+    text = "".join(chr(97 + i * i % 26) for i in range(5000))
+    [batch] = lines._set_rows(iter([pa.RecordBatch.from_pydict({"id": [1], "form": [text]})]))
+    assert batch.nbytes < 2 * len(text)
