@@ -123,3 +123,16 @@ def test_a_batch_is_decoded_in_blocks(monkeypatch):
     blocks = list(dv.decoded_blocks(iter([pd.Series(payloads[:30]), pd.Series(payloads[30:])])))
     assert max(len(block) for block in blocks) <= 8
     assert [tuple(row) for block in blocks for row in block.itertuples(index=False)] == [dv.decode_payload(p) for p in payloads]
+
+
+def test_payloads_leave_a_batch_one_by_one(monkeypatch):
+    monkeypatch.setattr(dv, "BLOCK_CHARS", 100)
+    taken = []
+
+    class Payload:
+        def as_py(self):
+            taken.append(self)
+            return '[{"name": "a"}]'
+
+    blocks = dv.decode_payloads.func(iter([[Payload() for _ in range(50)]]))
+    assert len(next(blocks)) == len(taken) < 10
