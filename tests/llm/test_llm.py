@@ -6,6 +6,7 @@ All texts, pages and labels below are made up for these tests.
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -374,3 +375,21 @@ def test_stored_lines_take_less_room_than_their_shingles():
     text = "".join(chr(97 + i * i % 26) for i in range(5000))
     [batch] = lines._set_rows(iter([pa.RecordBatch.from_pydict({"id": [1], "form": [text]})]))
     assert batch.nbytes < 2 * len(text)
+
+
+def test_sets_of_shingles_take_little_longer_than_the_shingles():
+    letters = np.random.default_rng(3).integers(97, 123, 400_000, dtype=np.uint8).tobytes().decode()
+    forms = [letters[i : i + 4_000] for i in range(0, len(letters), 4_000)]
+
+    def seconds(work):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            work(forms)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    owner, hashes = lines.shingle_hashes(forms)
+    expected = sorted({(int(o) << 32) | (int(h) >> 32) for o, h in zip(owner, hashes)})
+    assert lines._shingle_sets(forms).tolist() == expected
+    assert seconds(lines._shingle_sets) < 5 * seconds(lines.shingle_hashes)
