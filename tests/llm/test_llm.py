@@ -393,3 +393,11 @@ def test_sets_of_shingles_take_little_longer_than_the_shingles():
     expected = sorted({(int(o) << 32) | (int(h) >> 32) for o, h in zip(owner, hashes)})
     assert lines._shingle_sets(forms).tolist() == expected
     assert seconds(lines._shingle_sets) < 5 * seconds(lines.shingle_hashes)
+
+
+def test_search_for_near_copies_lists_keys_in_parts_and_deletes_used_tables(spark, corpus):
+    scratch = Scratch(spark)
+    similar_sets.similar_groups(frame(spark, corpus, True), scratch)
+    left = Counter(name.split("-")[1] for name in os.listdir(scratch.root))
+    assert left["keys"] == similar_sets.KEY_PARTS > 1
+    assert not left.keys() & {"sets", "shared", "wanted"}
