@@ -253,6 +253,16 @@ def test_mix_learns_from_labels_of_its_own_documents(spark):
     assert len(got) == 40 and (got.domain == got.doc_id.map(lambda i: "good" if i % 2 else "poor")).all()
 
 
+def test_mix_splits_each_text_into_words_once(spark, capsys):
+    rows = [(i, f"{kind} \t{i}  word\n", kind) for i in range(20) for kind in ("good", "poor")] + [(90, None, "good"), (91, " ", "poor")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.fit_domains(docs.drop("domain"), docs.drop("text"), ["good", "poor"])
+    got = mixing.posteriors(docs, model, 2)
+    assert sorted(r.tokens for r in got.collect()) == [0, 0] + [3] * 40
+    got.explain()
+    assert "regexp" not in capsys.readouterr().out
+
+
 def test_pipeline_stages_keep_rows_without_an_id_and_one_of_equal_rows(spark, tmp_path):
     rng = random.Random(13)
     rows = [(i, words(rng, 30)) for i in range(20)]
