@@ -293,6 +293,24 @@ def test_token_files_match_tokenizer(spark, corpus):
     assert {tuple(r) for r in got} == expected
 
 
+def test_new_words_are_encoded_together_and_common_ones_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 400)
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer, handed = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    rng = random.Random(5)
+    texts = [f"{words(rng, 20)} it's\nusual, Straße {words(rng, 20)}" for _ in range(60)]
+    got = [ids for at in range(0, 60, 3) for ids in encoder.encode(texts[at : at + 3])]
+    assert got == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u2").tobytes() for t in texts]
+    assert len(handed) < 150 and "".join(handed).count("Straße") == 1
+
+
 def test_nearest_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16)) * 3
