@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geomarts import jobs
-from geomarts.operators import cleaning
+from geomarts.operators import cleaning, episodes
 from geomarts.plans import dashboard
 from geomarts.sources import tables
 from geomarts.sources.store import TableStore
@@ -50,6 +50,21 @@ def test_clean_records_merge_spellings(spark, small_dir):
     }
 
 
+def test_unicode_white_space_is_stripped(spark):
+    around = spark.range(0xD800).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    texts = around.select("c", F.concat("c", F.lit("a b"), "c").alias("text"))
+    spaces = F.col("c").rlike(r"(?U)\A\s\z")
+    wrong = texts.where(cleaning.stripped("text") != F.when(spaces, "a b").otherwise(F.col("text")))
+    assert wrong.count() == 0 and texts.where(spaces).count() == 25
+
+
+def test_date_texts_are_parsed_once(spark, small_dir):
+    raw, taxonomy = tables.place_records(spark, small_dir), tables.category_taxonomy(spark, small_dir)
+    plan = episodes.hazard_records(raw, taxonomy)._jdf.queryExecution().optimizedPlan().toString()
+    # One match and three parts.
+    assert plan.count(cleaning.MONTH_FIRST) == 4
+
+
 def test_clean_records_account_for_every_row(spark, odd_dir):
     got = jobs.clean_records(spark, odd_dir)
     assert got.agg(F.sum("copies")).first()[0] == tables.place_records(spark, odd_dir).count()
