@@ -167,6 +167,16 @@ def test_every_copied_passage_of_fifty_words_is_cut_whole(spark):
     assert chunks.REACH <= len(got[2000].text) < 2 * chunks.MIN_RUN and got[2001].text == f"{passages[0][::-1]} - "
 
 
+def test_chunk_tables_are_deleted_after_use(spark):
+    passage = " ".join(f"word{i}" for i in range(100))
+    scratch = Scratch(spark)
+    rows = [(1, f"one {passage} first"), (2, f"two {passage} second")]
+    got = {r.doc_id: r.n_removed for r in chunks.remove_repeats(frame(spark, rows, True), scratch).collect()}
+    # All that comes between the words "one" and "first".
+    assert got == {1: 0, 2: len(passage) + 2}
+    assert {name.split("-")[1] for name in os.listdir(scratch.root)} == {"spans", "edges"}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     ring = [(i, 200 + (i - 199) % 20) for i in range(200, 220)]
